@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warehouse_kit.workspace import quote_ident, quote_table, sql_string
@@ -144,10 +145,52 @@ def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str | Non
 def repair_partitions(spark: SparkSession, table: str) -> None:
     """Register partition folders added outside the catalog.
 
-    Folders whose names are not ``column=value`` for the partition columns
-    are skipped.
+    Folders whose names are not ``column=value`` for the partition columns,
+    or whose value does not convert to the column's type, are skipped; each
+    valid folder is registered once.
+    Spark's own ``RECOVER PARTITIONS`` would register a folder such as
+    ``load_day=notaday`` on an integer column and break every later read, so
+    the folders are listed and checked here instead.
     """
-    spark.sql(f"ALTER TABLE {quote_table(table)} RECOVER PARTITIONS")
+    _add_listed_partitions(spark, table)
+
+
+def _add_listed_partitions(spark: SparkSession, table: str) -> None:
+    """Register the valid ``column=value`` folders found by listing the table's files.
+
+    Only the distinct partition folders (bounded by the partition count)
+    reach the driver.
+    """
+    from warehouse_kit.catalog.info import table_info
+
+    info = table_info(spark, table)
+    types = {f.name: f.dataType for f in spark.table(table).schema.fields}
+    root = info.location.rstrip("/")
+    pattern = "/".join(f"{c}=([^/]+)" for c in info.partition_by)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
+    dirs = files.select(
+        *[F.regexp_extract("path", "^.*?/" + pattern + "/[^/]+$", i + 1).alias(c) for i, c in enumerate(info.partition_by)]
+    ).distinct()
+    valid = None
+    for c in info.partition_by:
+        raw = F.col(c)
+        check = (raw != F.lit("")) & ((raw == F.lit(DEFAULT_PARTITION)) | raw.try_cast(types[c]).isNotNull())
+        valid = check if valid is None else valid & check
+    specs = [
+        {c: (None if row[c] == DEFAULT_PARTITION else _typed_value(row[c], types[c])) for c in info.partition_by}
+        for row in dirs.where(valid).collect()
+    ]
+    if specs:
+        parts = " ".join(partition_spec(s) for s in specs)
+        spark.sql(f"ALTER TABLE {quote_table(table)} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(table)
+
+
+def _typed_value(text: str, dtype):
+    name = dtype.simpleString()
+    if name in ("int", "bigint", "smallint", "tinyint"):
+        return int(text)
+    return text
 
 
 def set_location(spark: SparkSession, table: str, path: str) -> None:

@@ -45,12 +45,7 @@ def table_info(spark: SparkSession, table: str) -> TableInfo:
         if in_details and name:
             details[name] = row.data_type or ""
     cols = spark.catalog.listColumns(table)
-    props = {}
-    raw_props = details.get("Table Properties", "")
-    for item in raw_props.strip("[]").split(", "):
-        if "=" in item:
-            k, v = item.split("=", 1)
-            props[k] = v
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").collect()}
     num_buckets = details.get("Num Buckets")
     return TableInfo(
         name=table,
