@@ -1,7 +1,7 @@
 """Column functions: text normalisation, date parsing and epoch conversion."""
 
 from warehouse_kit.functions.dates import (
-    EPOCH_NTZ,
+    epoch_ntz,
     date_of,
     day_of_week,
     from_epoch,
@@ -19,7 +19,7 @@ from warehouse_kit.functions.dates import (
 from warehouse_kit.functions.text import canonical_name, normalize_text, split_field, split_fields
 
 __all__ = [
-    "EPOCH_NTZ",
+    "epoch_ntz",
     "canonical_name",
     "date_of",
     "day_of_week",
