@@ -209,11 +209,16 @@ def show_create_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement recreating a partitioned, bucketed booking table."""
     ws = new_workspace(spark, "show_create")
     table = ws.table("bookings_ddl_source")
+    buckets = 256
+    # One task per (day, bucket): the same hash Spark buckets by, so each
+    # bucket file of a day is written once instead of once per input task.
+    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets))
     (
         bookings(spark, data_dir)
+        .repartition(PARTITION, bucket_id)
         .write.format("parquet")
         .partitionBy(PARTITION)
-        .bucketBy(256, "quote_num")
+        .bucketBy(buckets, "quote_num")
         .saveAsTable(table)
     )
     stmt = table_ddl(spark, table, as_name="bookings_ddl_source")
