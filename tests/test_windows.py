@@ -85,3 +85,22 @@ def test_window_rank_and_counting_rank_agree_at_scale(spark):
     plain = df.withColumn("r", F.rank().over(w)).groupBy("g", "v", "r").count()
     counted = rank_by_counting(df, ["g"], "v", "r").groupBy("g", "v", "r").count()
     assert plain.exceptAll(counted).count() == 0 and counted.exceptAll(plain).count() == 0
+
+
+def test_late_arrivals_against_brute_force(spark, tmp_path):
+    from warehouse_kit.plans.bookings import bookings_late_arrivals
+
+    # Made-up booking lines: copies, a NULL load day and lags around the limit.
+    rows = [
+        (1, dt.datetime(2024, 1, 1, 23, 0), 20240111),
+        (1, dt.datetime(2024, 1, 1, 23, 0), 20240111),
+        (2, dt.datetime(2024, 1, 2, 1, 0), 20240111),
+        (3, dt.datetime(2024, 1, 11, 0, 0), 20240111),
+        (4, dt.datetime(2024, 1, 1, 0, 0), None),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "booking_id BIGINT, created_utc TIMESTAMP, load_day INT").write.parquet(
+        f"{folder}/bookings.parquet"
+    )
+    got = {r.load_day: (r.total_lines, r.late_lines, r.max_lag_days) for r in bookings_late_arrivals(spark, folder).collect()}
+    assert got == {20240111: (3, 1, 10)}

@@ -46,7 +46,7 @@ def merge_latest_into(
     buckets: int = 64,
     bucket_col: str = "record_bucket",
 ) -> int:
-    """Merge new versions into a current-state folder and return its row count.
+    """Merge new versions into a current-state folder; returns the rows of the merged buckets.
 
     The target is Parquet partitioned by a hash bucket of the record key. Only
     buckets the batch touches are read, merged (latest of old and new, ties
@@ -61,16 +61,17 @@ def merge_latest_into(
     )
     touched = [r[0] for r in incoming.select(bucket_col).distinct().collect()]
     if not touched:
-        return spark.read.parquet(target_path).count() if _exists(spark, target_path) else 0
-    if _exists(spark, target_path):
-        current = spark.read.parquet(target_path).where(F.col(bucket_col).isin(touched))
-        combined = current.select(*cols, bucket_col).unionByName(incoming)
-    else:
-        combined = incoming
+        return 0
+    if not _exists(spark, target_path):
+        # A new state folder: nothing to protect, so no staging step.
+        incoming.write.mode("overwrite").partitionBy(bucket_col).parquet(target_path)
+        return spark.read.parquet(target_path).count()
+    current = spark.read.parquet(target_path).where(F.col(bucket_col).isin(touched))
+    combined = current.select(*cols, bucket_col).unionByName(incoming)
     merged = latest_versions(combined, record, order_col)
     merged.write.mode("overwrite").partitionBy(bucket_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    staged.count()
+    merged_rows = staged.count()
     (
         staged.select(*cols, bucket_col)
         .write.mode("overwrite")
@@ -78,7 +79,7 @@ def merge_latest_into(
         .partitionBy(bucket_col)
         .parquet(target_path)
     )
-    return spark.read.parquet(target_path).count()
+    return merged_rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,6 @@ from warehouse_kit.catalog.ddl import (
     create_external_table,
     create_partitioned_table,
     drop_partitions,
-    repair_partitions,
     set_location,
     table_columns,
     table_ddl,
@@ -55,20 +54,17 @@ def bookings_partition_reload(
 ) -> DataFrame:
     """Reload a month of partitions with de-duplicated rows; other days keep their files.
 
-    The overwrite is a path write with the dynamic partition mode as a writer
-    option, so no session setting changes.
+    The target is a load-day-partitioned Parquet folder. The overwrite uses
+    the dynamic partition mode as a writer option, so no session setting
+    changes and only the reloaded days are replaced.
     """
     ws = new_workspace(spark, "partition_reload")
     path = ws.folder("bookings_by_day")
-    table = ws.table("bookings_by_day")
     src = bookings(spark, data_dir)
     write_partitioned_files(src, path, [PARTITION])
-    create_external_table(spark, table, src.schema, path, partition_by=[PARTITION])
     reload = src.where(F.col(PARTITION).between(first_day, last_day)).dropDuplicates()
     overwrite_partitions_at(reload, path, [PARTITION])
-    repair_partitions(spark, table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*src.columns)
+    return spark.read.parquet(path).select(*src.columns)
 
 
 def partition_load_guard(spark: SparkSession, data_dir: str, max_partitions: int = 1_000, max_files: int = 10_000) -> DataFrame:
@@ -329,3 +325,43 @@ SELECT CASE WHEN total_bookings < 0 THEN 'credits' ELSE 'debits' END AS target,
        booking_id, quote_num, total_bookings
 FROM bookings WHERE total_bookings IS NOT NULL
 """
+
+
+def bucketed_project_join(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Join booking lines and project resources stored bucketed alike on project_id.
+
+    Both tables are written in ``buckets`` buckets (hash-partitioned first so
+    each task writes one bucket file); the join then reads matching buckets
+    side by side with no shuffle of either table.
+    """
+    from warehouse_kit.operators.joins import bucket_join
+    from warehouse_kit.sources.readers import source_table
+
+    ws = new_workspace(spark, "bucket_join")
+    left, right = ws.table("bookings_by_project"), ws.table("resources_by_project")
+    sides = (
+        (bookings(spark, data_dir).select("booking_id", "project_id"), left),
+        (
+            source_table(spark, data_dir, "project_resources").select(
+                "project_id", "resource_empno", "resource_role", "alloc_hours"
+            ),
+            right,
+        ),
+    )
+    for df, table in sides:
+        (
+            df.repartition(buckets, "project_id")
+            .write.format("parquet")
+            .bucketBy(buckets, "project_id")
+            .sortBy("project_id")
+            .saveAsTable(table)
+        )
+    return bucket_join(spark, left, right, "project_id", "inner").select(
+        "booking_id", "project_id", "resource_empno", "resource_role", "alloc_hours"
+    )
+
+
+BUCKETED_PROJECT_JOIN_SQL = """
+SELECT b.booking_id, b.project_id, r.resource_empno, r.resource_role, r.alloc_hours
+FROM bookings b JOIN project_resources r ON b.project_id = r.project_id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from warehouse_kit.functions.dates import (
     day_of_week,
     from_epoch,
+    instant_to_utc_wallclock,
     local_date_of_instant,
     parse_date,
     parse_date_prefix,
@@ -372,3 +373,27 @@ WITH b AS (
 SELECT b.booking_id, b.project_id, b.sales_rep_empno, b.owner_empno, e.empno, e.ename
 FROM b JOIN employees e ON e.empno = b.sales_rep_empno OR e.empno = b.owner_empno
 """
+
+
+def bookings_late_arrivals(spark: SparkSession, data_dir: str, min_lag_days: int = 10) -> DataFrame:
+    """Per load day: lines, lines landed at least ``min_lag_days`` after their UTC
+    creation date, and the largest lag, to size reload windows.
+
+    Re-sent copies count once (by booking_id); lines without a load day are
+    left out.
+    """
+    lines = distinct_booking_lines(bookings(spark, data_dir), ["created_utc", "load_day"]).where(
+        F.col("load_day").isNotNull()
+    )
+    landed = F.try_to_date(F.col("load_day").cast("string"), "yyyyMMdd")
+    created = F.to_date(instant_to_utc_wallclock("created_utc"))
+    lag = F.datediff(landed, created)
+    return (
+        lines.withColumn("lag_days", lag)
+        .groupBy("load_day")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.count_if(F.col("lag_days") >= min_lag_days).cast("bigint").alias("late_lines"),
+            F.max("lag_days").cast("int").alias("max_lag_days"),
+        )
+    )

@@ -44,7 +44,7 @@ JOIN (SELECT claim_nbr, claim_sqnc_nbr, MAX(load_dtm) AS m FROM claim_audit_trai
 
 
 def current_state_upsert(
-    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00", buckets: int = 64
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00", buckets: int = 16
 ) -> DataFrame:
     """Merge the versions loaded since ``cutoff`` into the state as of ``cutoff``.
 
