@@ -4,7 +4,7 @@ regular data and on the small set with NULLs, repeats and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same
-from warehouse_kit.plans import booking_tables, bookings, claims, employees, landing, projects
+from warehouse_kit.plans import booking_tables, bookings, claims, employees, landing, projects, scripts
 
 CASES = [
     (bookings.quote_booking_totals, bookings.QUOTE_BOOKING_TOTALS_SQL),
@@ -36,6 +36,43 @@ CASES = [
     (projects.project_booking_rollup, projects.PROJECT_BOOKING_ROLLUP_SQL),
     (landing.search_landed_lines, landing.SEARCH_LINES_SQL),
     (landing.slice_landed_lines, landing.SLICE_LINES_SQL),
+    (landing.people_lines_to_view, landing.PEOPLE_LINES_SQL),
+    (bookings.bookings_arch_dashboard, bookings.ARCH_DASHBOARD_SQL),
+    (booking_tables.single_file_csv_report, bookings.ARCH_DASHBOARD_SQL),
+    (bookings.booked_time_normalisation, bookings.BOOKED_TIME_NORMALISATION_SQL),
+    (bookings.booking_day_of_week, bookings.BOOKING_DAY_OF_WEEK_SQL),
+    (bookings.log_source_day, bookings.LOG_SOURCE_DAY_SQL),
+    (bookings.pacific_created_date, bookings.PACIFIC_CREATED_DATE_SQL),
+    (bookings.epoch_ms_to_datetime, bookings.EPOCH_MS_TO_DATETIME_SQL),
+    (bookings.pacific_daily_bookings, bookings.PACIFIC_DAILY_BOOKINGS_SQL),
+    (bookings.gapless_row_numbers, bookings.GAPLESS_ROW_NUMBERS_SQL),
+    (booking_tables.bookings_daily_partition_append, booking_tables.BOOKING_ROWS_SQL),
+    (booking_tables.bookings_partition_reload, booking_tables.PARTITION_RELOAD_SQL),
+    (booking_tables.partition_load_guard, booking_tables.PARTITION_LOAD_GUARD_SQL),
+    (booking_tables.bookings_delimited_export, booking_tables.DELIMITED_EXPORT_SQL),
+    (booking_tables.bookings_update_rows, booking_tables.UPDATE_ROWS_SQL),
+    (booking_tables.dedupe_bookings_in_place, booking_tables.DISTINCT_BOOKINGS_SQL),
+    (booking_tables.compact_small_files, booking_tables.COMPACT_SMALL_FILES_SQL),
+    (booking_tables.bucketed_bookings_table, booking_tables.BOOKING_ROWS_SQL),
+    (booking_tables.bucketed_project_join, booking_tables.BUCKETED_PROJECT_JOIN_SQL),
+    (booking_tables.skewed_quote_table, booking_tables.SKEWED_QUOTE_TABLE_SQL),
+    (booking_tables.drop_default_partition, booking_tables.DROP_DEFAULT_PARTITION_SQL),
+    (booking_tables.relocate_table, booking_tables.RELOCATE_TABLE_SQL),
+    (claims.checkpointed_claim_state, claims.CLAIM_LATEST_VERSION_SQL),
+    (claims.shared_global_view, claims.CLAIM_LATEST_VERSION_SQL),
+    (claims.compressed_write, claims.CLAIM_ROWS_SQL),
+    (claims.table_format_conversion, claims.CLAIM_ROWS_SQL),
+    (employees.hire_date_parse, employees.HIRE_DATE_PARSE_SQL),
+    (employees.employee_reporting_levels, employees.EMPLOYEE_REPORTING_LEVELS_SQL),
+    (employees.add_columns_job, employees.ADD_COLUMNS_SQL),
+    (employees.rename_column_job, employees.RENAME_COLUMN_SQL),
+    (employees.change_column_type, employees.CHANGE_COLUMN_TYPE_SQL),
+    (employees.replace_columns_job, employees.REPLACE_COLUMNS_SQL),
+    (employees.rename_table_job, employees.EMPLOYEE_ROWS_SQL),
+    (employees.move_table_between_databases, employees.EMPLOYEE_ROWS_SQL),
+    (employees.parameterized_column_query, employees.PARAMETERIZED_COLUMN_QUERY_SQL),
+    (projects.external_to_managed, projects.PROJECT_ROWS_SQL),
+    (scripts.sql_script_job, scripts.DAILY_LOAD_SCRIPT_SQL),
 ]
 
 

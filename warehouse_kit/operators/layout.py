@@ -115,8 +115,10 @@ def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt:
     The copy is read back and compared with the source as multisets in both
     directions; a difference raises before the copy is reported.
     """
+    from warehouse_kit.sinks.writes import spread_by_key
+
     spark = df.sparkSession
-    w = df.write.mode("overwrite").format(fmt)
+    w = spread_by_key(df, partition_by).write.mode("overwrite").format(fmt) if partition_by else df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(dst)

@@ -26,6 +26,7 @@ from warehouse_kit.sinks.writes import (
     check_partition_load,
     insert_from,
     overwrite_partitions_at,
+    spread_by_key,
     write_partitioned_files,
 )
 from warehouse_kit.workspace import new_workspace
@@ -206,12 +207,13 @@ def show_create_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "show_create")
     table = ws.table("bookings_ddl_source")
     buckets = 256
-    # One task per (day, bucket): the same hash Spark buckets by, so each
-    # bucket file of a day is written once instead of once per input task.
-    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets))
+    # Lay rows out by (day, bucket) with the hash Spark buckets by, so each
+    # bucket file of a day is written by one task (hot pairs by a few).
+    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets)).alias("_bucket")
+    src = bookings(spark, data_dir)
+    laid_out = spread_by_key(src.select("*", bucket_id), [PARTITION, "_bucket"]).drop("_bucket")
     (
-        bookings(spark, data_dir)
-        .repartition(PARTITION, bucket_id)
+        laid_out
         .write.format("parquet")
         .partitionBy(PARTITION)
         .bucketBy(buckets, "quote_num")
@@ -235,14 +237,16 @@ def bucketed_bookings_table(spark: SparkSession, data_dir: str, buckets: int = 2
     """Booking lines in ``buckets`` buckets by quote number, sorted within buckets.
 
     The rows are hash-partitioned like the buckets first, so each task writes
-    one bucket file.
+    one bucket file; the hot placeholder quote's bucket is split over a few
+    tasks (several files of one bucket), as bucketing allows.
     """
     ws = new_workspace(spark, "bucketed")
     table = ws.table("bookings_by_quote")
     src = bookings(spark, data_dir)
+    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets)).alias("_bucket")
+    laid_out = spread_by_key(src.select("*", bucket_id), ["_bucket"], tasks=buckets).drop("_bucket")
     (
-        src.repartition(buckets, "quote_num")
-        .write.format("parquet")
+        laid_out.write.format("parquet")
         .bucketBy(buckets, "quote_num")
         .sortBy("quote_num")
         .saveAsTable(table)
@@ -365,3 +369,45 @@ BUCKETED_PROJECT_JOIN_SQL = """
 SELECT b.booking_id, b.project_id, r.resource_empno, r.resource_role, r.alloc_hours
 FROM bookings b JOIN project_resources r ON b.project_id = r.project_id
 """
+
+
+BOOKING_ROWS_SQL = "SELECT * FROM bookings"
+
+PARTITION_RELOAD_SQL = """
+SELECT * FROM bookings WHERE load_day IS NULL OR load_day NOT BETWEEN 20250301 AND 20250331
+UNION ALL
+SELECT DISTINCT * FROM bookings WHERE load_day BETWEEN 20250301 AND 20250331
+"""
+
+PARTITION_LOAD_GUARD_SQL = "SELECT load_day, COUNT(*) AS row_count FROM bookings GROUP BY load_day"
+
+DELIMITED_EXPORT_SQL = r"""
+SELECT concat_ws('|', coalesce(CAST(booking_id AS VARCHAR), '\N'), coalesce(quote_num, '\N'),
+                 coalesce(ato_arch_name, '\N'), coalesce(CAST(total_bookings AS VARCHAR), '\N'),
+                 coalesce(CAST(load_day AS VARCHAR), '\N')) AS line
+FROM bookings
+"""
+
+UPDATE_ROWS_SQL = """
+SELECT booking_id, quote_num, upper(trim(ato_arch_name, ' ')) AS ato_arch_name, total_bookings, load_day
+FROM bookings
+"""
+
+DISTINCT_BOOKINGS_SQL = "SELECT DISTINCT * FROM bookings"
+
+COMPACT_SMALL_FILES_SQL = "SELECT booking_id, quote_num, total_bookings, load_day FROM bookings"
+
+SKEWED_QUOTE_TABLE_SQL = """
+SELECT booking_id, quote_num, total_bookings, CASE WHEN quote_num = '-999' THEN 0 ELSE -1 END AS skew_slot
+FROM bookings
+"""
+
+DROP_DEFAULT_PARTITION_SQL = """
+SELECT booking_id, quote_num, total_bookings, load_day FROM bookings
+WHERE load_day IS NOT NULL AND load_day <> 20240101
+"""
+
+RELOCATE_TABLE_SQL = """
+SELECT booking_id, quote_num, total_bookings, load_day FROM bookings
+WHERE load_day IS NULL OR load_day NOT BETWEEN 20240101 AND 20241231
+"""

@@ -397,3 +397,66 @@ def bookings_late_arrivals(spark: SparkSession, data_dir: str, min_lag_days: int
             F.max("lag_days").cast("int").alias("max_lag_days"),
         )
     )
+
+
+BOOKING_ROWS_SQL = "SELECT * FROM bookings"
+
+ARCH_DASHBOARD_SQL = """
+SELECT ato_arch_name, quote_num, SUM(total_bookings) AS TOT_BKGS, MAX(total_bookings) AS MAX_BKG,
+       MIN(total_bookings) AS MIN_BKG
+FROM bookings WHERE upper(trim(ato_arch_name, ' ')) = 'COLLABORATION'
+GROUP BY ato_arch_name, quote_num
+"""
+
+BOOKED_TIME_NORMALISATION_SQL = """
+WITH p AS (
+  SELECT booking_id, booked_at_text,
+         CASE WHEN regexp_full_match(booked_at_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(booked_at_text, '%m/%d/%Y %H:%M:%S') END AS ts
+  FROM bookings)
+SELECT booking_id, booked_at_text, CAST(ts AS DATE) AS booked_date, ts AS booked_ts,
+       CAST(epoch(ts) AS BIGINT) AS booked_epoch_s
+FROM p
+"""
+
+BOOKING_DAY_OF_WEEK_SQL = """
+WITH p AS (
+  SELECT booking_id,
+         CAST(CASE WHEN regexp_full_match(booked_at_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(booked_at_text, '%m/%d/%Y %H:%M:%S') END AS DATE) AS d
+  FROM bookings)
+SELECT booking_id, d AS booked_date, CAST(isodow(d) AS INTEGER) AS dow FROM p
+"""
+
+LOG_SOURCE_DAY_SQL = """
+SELECT booking_id, log_source_time,
+       CASE WHEN length(log_source_time) >= 11
+            AND regexp_full_match(substr(log_source_time, 1, 11), '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+            THEN CAST(try_strptime(substr(log_source_time, 1, 11), '%d-%b-%Y') AS DATE) END AS log_date
+FROM bookings
+"""
+
+PACIFIC_CREATED_DATE_SQL = """
+SELECT booking_id, created_utc, CAST(created_utc AT TIME ZONE 'America/Los_Angeles' AS DATE) AS created_date_pst
+FROM bookings
+"""
+
+EPOCH_MS_TO_DATETIME_SQL = """
+WITH p AS (
+  SELECT booking_id, source_epoch_ms,
+         make_timestamp(CAST(floor(source_epoch_ms / 1000) AS BIGINT) * 1000000) AS ts
+  FROM bookings)
+SELECT booking_id, source_epoch_ms, ts AS source_ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS source_ts_text FROM p
+"""
+
+PACIFIC_DAILY_BOOKINGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bookings)
+SELECT CAST(d.created_utc AT TIME ZONE 'America/Los_Angeles' AS DATE) AS created_date_pst, a.arch_name,
+       SUM(d.total_bookings) AS booked_total, COUNT(DISTINCT d.booking_id) AS line_count
+FROM d LEFT JOIN architectures a ON upper(trim(d.ato_arch_name, ' ')) = a.arch_name
+GROUP BY 1, 2
+"""
+
+GAPLESS_ROW_NUMBERS_SQL = """
+SELECT booking_id, created_utc, row_number() OVER (ORDER BY created_utc, booking_id) AS seq FROM bookings
+"""

@@ -120,3 +120,6 @@ def managed_table_declare(spark: SparkSession, data_dir: str) -> DataFrame:
     create_managed_table(spark, table, src.schema, "parquet")
     src.write.insertInto(table)
     return table_columns(spark, table).select("position", "col_name", "data_type")
+
+
+CLAIM_ROWS_SQL = "SELECT * FROM claim_audit_trail"

@@ -244,3 +244,44 @@ def move_table_between_databases(spark: SparkSession, data_dir: str) -> DataFram
     moved = move_table(spark, external, service.database)
     return spark.table(moved)
 
+
+
+HIRE_DATE_PARSE_SQL = """
+SELECT empno, hiredate,
+       CASE WHEN regexp_full_match(hiredate, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}')
+            THEN CAST(try_strptime(
+                   regexp_extract(hiredate, '^([0-9]{1,2}-[A-Za-z]{3}-)', 1)
+                   || CASE WHEN CAST(right(hiredate, 2) AS INTEGER) >= 50 THEN '19' ELSE '20' END
+                   || right(hiredate, 2), '%d-%b-%Y') AS DATE) END AS hire_date
+FROM employees
+"""
+
+EMPLOYEE_REPORTING_LEVELS_SQL = """
+WITH RECURSIVE
+tops AS (
+  SELECT empno FROM employees
+  WHERE mgr IS NULL OR mgr = 0 OR mgr NOT IN (SELECT empno FROM employees)
+),
+walk(empno, cur, steps) AS (
+  SELECT empno, empno, 0 FROM employees
+  UNION ALL
+  SELECT w.empno, e.mgr, w.steps + 1 FROM walk w JOIN employees e ON e.empno = w.cur
+  WHERE w.cur NOT IN (SELECT empno FROM tops) AND w.steps <= (SELECT COUNT(*) FROM employees)
+)
+SELECT e.empno, e.mgr, CAST(w.steps + 1 AS INTEGER) AS level, w.cur AS top_empno
+FROM employees e LEFT JOIN walk w ON w.empno = e.empno AND w.cur IN (SELECT empno FROM tops)
+"""
+
+EMPLOYEE_ROWS_SQL = "SELECT * FROM employees"
+
+ADD_COLUMNS_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS region, CAST(NULL AS INTEGER) AS bonus FROM employees"
+
+RENAME_COLUMN_SQL = "SELECT empno, ename, job, mgr, hiredate, sal AS salary, comm, deptno FROM employees"
+
+CHANGE_COLUMN_TYPE_SQL = """
+SELECT empno, ename, job, mgr, hiredate, CAST(sal AS DECIMAL(12,2)) AS monthly_sal, comm, deptno FROM employees
+"""
+
+REPLACE_COLUMNS_SQL = "SELECT empno, ename, deptno, sal FROM employees"
+
+PARAMETERIZED_COLUMN_QUERY_SQL = "SELECT ename, sal FROM employees WHERE deptno = 30"

@@ -200,3 +200,6 @@ def external_to_managed(spark: SparkSession, data_dir: str) -> DataFrame:
     create_external_table(spark, table, src.schema, folder)
     make_managed(spark, table, ws.table("projects_copy"))
     return spark.table(table)
+
+
+PROJECT_ROWS_SQL = "SELECT * FROM projects"

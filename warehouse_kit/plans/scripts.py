@@ -49,3 +49,8 @@ def sql_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = f"bookings_{ws.database}"
     source_table(spark, data_dir, "bookings").createOrReplaceTempView(view)
     return run_sql_job(spark, daily_load_script(ws.database, view), {"spark.sql.shuffle.partitions": "16"})
+
+
+DAILY_LOAD_SCRIPT_SQL = """
+SELECT load_day, COUNT(*) AS line_count, SUM(total_bookings) AS booked_total FROM bookings GROUP BY load_day
+"""

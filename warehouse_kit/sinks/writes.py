@@ -1,8 +1,10 @@
 """Inserts, table saves and partition-safe loads.
 
-Partitioned writes go through a rebalance on the partition columns, so each
-partition is written by few tasks (few files) while adaptive execution still
-splits a partition that holds a large share of the rows.
+Partitioned writes are laid out by ``spread_by_key``: rows are hash-partitioned
+on the partition columns into an explicit number of tasks, so each partition
+value is written by one task (one file), and a value holding more than one
+task's fair share of the rows is spread over several tasks by a deterministic
+salt, so no task writes a hot partition alone.
 """
 
 from __future__ import annotations
@@ -14,12 +16,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warehouse_kit.catalog.info import session_setting
+from warehouse_kit.operators.sizing import fair_share
 from warehouse_kit.sources.readers import read_csv_typed
 from warehouse_kit.workspace import quote_ident, quote_table
 
 
+def spread_by_key(df: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``by`` into ``tasks`` tasks, splitting hot values.
+
+    One pass over the key columns counts rows per value. Fewer than ``tasks``
+    values can exceed the fair share ``total / tasks``; only those (bounded,
+    so they are broadcast) get a salt in ``0..ceil(rows / share) - 1`` from a
+    hash of the row. ``tasks`` defaults to the session's shuffle partitions.
+    """
+    if not by:
+        return df
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    summary = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("top")).first()
+    total, top = summary["total"] or 0, summary["top"] or 0
+    share = fair_share(total, n)
+    if top <= share:
+        return df.repartition(n, *by)
+    heavy = counts.where(F.col("_rows") > share).withColumn(
+        "_spread", F.ceil(F.col("_rows") / F.lit(share)).cast("int")
+    ).drop("_rows")
+    renamed = heavy.select(*[F.col(c).alias(f"_h_{c}") for c in by], "_spread")
+    cond = None
+    for c in by:
+        eq = df[c].eqNullSafe(renamed[f"_h_{c}"])
+        cond = eq if cond is None else cond & eq
+    tagged = df.join(F.broadcast(renamed), cond, "left")
+    salt = F.when(F.col("_spread").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_spread"))
+    )
+    return tagged.repartition(n, *[df[c] for c in by], salt).select(*[df[c] for c in df.columns])
+
+
 def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *by) if by else df
+    return spread_by_key(df, by)
 
 
 def _by_name(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
