@@ -59,9 +59,12 @@ def staged_refresh(
     expected = write_work_table(df, work_table, work_path)
     staged = spark.table(work_table)
     if spark.catalog.tableExists(target):
+        from warehouse_kit.sinks.writes import spread_by_key
+
         order = spark.table(target).columns
+        laid_out = spread_by_key(staged.select(*order), table_info(spark, target).partition_by)
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            staged.select(*order).write.insertInto(target, overwrite=True)
+            laid_out.write.insertInto(target, overwrite=True)
     else:
         w = staged.write.mode("overwrite").format(fmt)
         if partition_by:
@@ -105,6 +108,10 @@ def rewrite_table(
     new_df.schema  # resolve names now: a missing column fails before any write
     expected = write_work_table(new_df, work_table, work_path)
     staged = spark.table(work_table)
+    if info.partition_by and not info.bucket_by:
+        from warehouse_kit.sinks.writes import spread_by_key
+
+        staged = spread_by_key(staged, info.partition_by)
     w = _writer(staged, info).mode("overwrite")
     if info.is_external and info.location:
         w = w.option("path", info.location)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from warehouse_kit.catalog.info import session_setting
+from warehouse_kit.catalog.info import session_setting, table_info
 from warehouse_kit.operators.sizing import fair_share
 from warehouse_kit.sources.readers import read_csv_typed
 from warehouse_kit.workspace import quote_ident, quote_table
@@ -89,8 +89,9 @@ def insert_append(df: DataFrame, table: str) -> None:
 def insert_overwrite(df: DataFrame, table: str) -> None:
     """Replace all rows of a table and keep its definition (columns, format, comment)."""
     spark = df.sparkSession
+    laid_out = spread_by_key(_by_name(df, spark, table), table_info(spark, table).partition_by)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        _by_name(df, spark, table).write.insertInto(table, overwrite=True)
+        laid_out.write.insertInto(table, overwrite=True)
 
 
 def insert_from(source: DataFrame, targets: Sequence[tuple[str, Sequence[str], str]], view: str) -> None:
