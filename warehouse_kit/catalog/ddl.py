@@ -240,6 +240,23 @@ def table_columns(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def describe_table(spark: SparkSession, table: str, partition: Mapping[str, object] | None = None) -> DataFrame:
+    """Columns in table order with type and partition flag; with ``partition``,
+    also that partition's row count (read through partition pruning).
+
+    Paths, sizes and creation times are left out so the report is stable.
+    """
+    cols = table_columns(spark, table).drop("position")
+    if partition is None:
+        return cols
+    pred = None
+    for k, v in partition.items():
+        c = F.col(k).isNull() if v is None else F.col(k) == F.lit(v)
+        pred = c if pred is None else pred & c
+    rows = spark.table(table).where(pred).count()
+    return cols.withColumn("partition_rows", F.lit(rows).cast("bigint"))
+
+
 def table_ddl(spark: SparkSession, table: str, as_name: str | None = None) -> str:
     """The statement that recreates ``table``: columns, format, partitions, buckets.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from warehouse_kit.catalog.ddl import (
     create_external_table,
     create_partitioned_table,
+    describe_table,
     drop_partitions,
     set_location,
     table_columns,
@@ -26,7 +27,8 @@ from warehouse_kit.sinks.writes import (
     check_partition_load,
     insert_from,
     overwrite_partitions_at,
-    spread_by_key,
+    create_bucketed_table,
+    create_skewed_table,
     write_partitioned_files,
 )
 from warehouse_kit.workspace import new_workspace
@@ -196,29 +198,14 @@ FROM bookings GROUP BY load_day
 def describe_table_job(spark: SparkSession, data_dir: str, day: int = 20250305) -> DataFrame:
     """Columns, types and partition flags of a booking table, with one partition's rows."""
     table, _ = _store_partitioned(spark, data_dir, "describe", "bookings_by_day")
-    rows = spark.table(table).where(F.col(PARTITION) == F.lit(day)).count()
-    return table_columns(spark, table).select(
-        "col_name", "data_type", "is_partition", F.lit(rows).cast("bigint").alias("partition_rows")
-    )
+    return describe_table(spark, table, {PARTITION: day})
 
 
 def show_create_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement recreating a partitioned, bucketed booking table."""
     ws = new_workspace(spark, "show_create")
     table = ws.table("bookings_ddl_source")
-    buckets = 256
-    # Lay rows out by (day, bucket) with the hash Spark buckets by, so each
-    # bucket file of a day is written by one task (hot pairs by a few).
-    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets)).alias("_bucket")
-    src = bookings(spark, data_dir)
-    laid_out = spread_by_key(src.select("*", bucket_id), [PARTITION, "_bucket"]).drop("_bucket")
-    (
-        laid_out
-        .write.format("parquet")
-        .partitionBy(PARTITION)
-        .bucketBy(buckets, "quote_num")
-        .saveAsTable(table)
-    )
+    create_bucketed_table(bookings(spark, data_dir), table, ["quote_num"], 256, partition_by=[PARTITION])
     stmt = table_ddl(spark, table, as_name="bookings_ddl_source")
     return spark.createDataFrame([(stmt,)], "createtab_stmt STRING")
 
@@ -243,46 +230,23 @@ def bucketed_bookings_table(spark: SparkSession, data_dir: str, buckets: int = 2
     ws = new_workspace(spark, "bucketed")
     table = ws.table("bookings_by_quote")
     src = bookings(spark, data_dir)
-    bucket_id = F.pmod(F.hash("quote_num"), F.lit(buckets)).alias("_bucket")
-    laid_out = spread_by_key(src.select("*", bucket_id), ["_bucket"], tasks=buckets).drop("_bucket")
-    (
-        laid_out.write.format("parquet")
-        .bucketBy(buckets, "quote_num")
-        .sortBy("quote_num")
-        .saveAsTable(table)
-    )
+    create_bucketed_table(src, table, ["quote_num"], buckets, sort_by=["quote_num"])
     return spark.table(table).select(*src.columns)
 
 
+# Quote numbers declared heavy: the placeholder for lines without a quote.
 HEAVY_QUOTES = ["-999"]
 
 
-def skew_slot(col: str, values: list[str]):
-    """Position of a value in the declared heavy list, else -1."""
-    slot = F.lit(-1)
-    for i, v in reversed(list(enumerate(values))):
-        slot = F.when(F.col(col) == F.lit(v), F.lit(i)).otherwise(slot)
-    return slot.cast("int")
-
-
 def skewed_quote_table(spark: SparkSession, data_dir: str, values: list[str] | None = None) -> DataFrame:
     """Booking lines with declared heavy quotes stored in their own partitions."""
-    heavy = values or HEAVY_QUOTES
     ws = new_workspace(spark, "skewed_table")
     table = ws.table("bookings_skewed")
-    rows = bookings(spark, data_dir).select(
-        "booking_id", "quote_num", "total_bookings", skew_slot("quote_num", heavy).alias("skew_slot")
-    )
-    append_partitioned(rows, table, ["skew_slot"])
+    rows = bookings(spark, data_dir).select("booking_id", "quote_num", "total_bookings")
+    create_skewed_table(rows, table, "quote_num", values or HEAVY_QUOTES)
     return spark.table(table)
 
 
-def read_skewed_value(spark: SparkSession, table: str, value: str, values: list[str]) -> DataFrame:
-    """Rows of one quote from a skewed table; a heavy value scans only its partition."""
-    slot = values.index(value) if value in values else -1
-    return spark.table(table).where((F.col("skew_slot") == F.lit(slot)) & (F.col("quote_num") == F.lit(value)))
-
-
 def drop_default_partition(spark: SparkSession, data_dir: str, day: int = 20240101) -> DataFrame:
     """Drop the NULL load-day partition and one named day."""
     cols = ["booking_id", "quote_num", "total_bookings", PARTITION]
@@ -334,9 +298,8 @@ FROM bookings WHERE total_bookings IS NOT NULL
 def bucketed_project_join(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Join booking lines and project resources stored bucketed alike on project_id.
 
-    Both tables are written in ``buckets`` buckets (hash-partitioned first so
-    each task writes one bucket file); the join then reads matching buckets
-    side by side with no shuffle of either table.
+    Both tables are written in ``buckets`` buckets; the join then reads
+    matching buckets side by side with no shuffle of either table.
     """
     from warehouse_kit.operators.joins import bucket_join
     from warehouse_kit.sources.readers import source_table
@@ -353,13 +316,7 @@ def bucketed_project_join(spark: SparkSession, data_dir: str, buckets: int = 16)
         ),
     )
     for df, table in sides:
-        (
-            df.repartition(buckets, "project_id")
-            .write.format("parquet")
-            .bucketBy(buckets, "project_id")
-            .sortBy("project_id")
-            .saveAsTable(table)
-        )
+        create_bucketed_table(df, table, ["project_id"], buckets, sort_by=["project_id"])
     return bucket_join(spark, left, right, "project_id", "inner").select(
         "booking_id", "project_id", "resource_empno", "resource_role", "alloc_hours"
     )

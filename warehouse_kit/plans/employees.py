@@ -14,6 +14,7 @@ from warehouse_kit.operators.hierarchy import resolve_levels
 from warehouse_kit.operators.joins import broadcast_join, cross_join
 from warehouse_kit.operators.transforms import unpivot
 from warehouse_kit.operators.windows import nth_highest, rank_by_counting, top_n_per_group
+from warehouse_kit.plans.scripts import run_query
 from warehouse_kit.sinks.writes import create_table_as, insert_append, insert_overwrite, insert_values, save_table
 from warehouse_kit.sources.readers import source_table
 from warehouse_kit.workspace import new_workspace
@@ -92,14 +93,6 @@ UNION ALL SELECT empno, 'comm', comm FROM employees
 """
 
 
-def run_query(spark: SparkSession, sql: str, params: dict) -> DataFrame:
-    """Run SQL with named parameters; names bind through ``IDENTIFIER(:name)``.
-
-    A parameter the statement uses but ``params`` lacks is an error.
-    """
-    return spark.sql(sql, args=params)
-
-
 def parameterized_column_query(
     spark: SparkSession, data_dir: str, column1: str = "ename", column2: str = "sal", dept: int = 30
 ) -> DataFrame:

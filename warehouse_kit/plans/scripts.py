@@ -12,6 +12,15 @@ from warehouse_kit.sources.readers import source_table
 from warehouse_kit.workspace import new_workspace, quote_ident
 
 
+def run_query(spark: SparkSession, sql: str, params: dict) -> DataFrame:
+    """Run SQL with named parameters; column and table names bind through
+    ``IDENTIFIER(:name)`` and values as ``:name``, never pasted into the text.
+
+    A parameter the statement uses but ``params`` lacks is an error.
+    """
+    return spark.sql(sql, args=params)
+
+
 def run_sql_job(spark: SparkSession, script: str, conf: Mapping[str, str] | None = None) -> DataFrame:
     """Run a ``BEGIN ... END`` SQL script and return its last result.
 

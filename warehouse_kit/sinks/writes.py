@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -221,3 +221,58 @@ def with_options(writer, options: Mapping[str, str] | None):
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     return writer
+
+
+def create_bucketed_table(
+    df: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    num_buckets: int,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> None:
+    """Save ``df`` clustered into ``num_buckets`` buckets on ``keys``, optionally
+    within partitions, so later joins and lookups on ``keys`` need no shuffle.
+
+    Rows are laid out by (partition, bucket) with the hash Spark buckets by,
+    so each bucket file is written by one task; a hot bucket is split over a
+    few tasks (several files of one bucket), as bucketing allows.
+    """
+    bucket_id = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(num_buckets)).alias("_bucket")
+    laid_out = spread_by_key(df.select("*", bucket_id), [*partition_by, "_bucket"]).drop("_bucket")
+    w = laid_out.write.format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w = w.bucketBy(num_buckets, *keys)
+    if sort_by:
+        w = w.sortBy(*sort_by)
+    w.saveAsTable(table)
+
+
+def skew_slot(col: str, values: Sequence) -> Column:
+    """Position (from 0) of a column's value in a declared heavy list, else -1."""
+    slot = F.lit(-1)
+    for i, v in reversed(list(enumerate(values))):
+        slot = F.when(F.col(col) == F.lit(v), F.lit(i)).otherwise(slot)
+    return slot.cast("int")
+
+
+def create_skewed_table(
+    df: DataFrame, table: str, col: str, values: Sequence, slot_col: str = "skew_slot", fmt: str = "parquet"
+) -> None:
+    """Store rows with declared heavy values of ``col`` apart from the rest.
+
+    Each row gets ``slot_col`` = the value's position in ``values`` (else -1)
+    and the table is partitioned by it, so a read of one heavy value scans only
+    its own partition (see ``read_skewed_value``).
+    """
+    append_partitioned(df.withColumn(slot_col, skew_slot(col, values)), table, [slot_col], fmt=fmt)
+
+
+def read_skewed_value(
+    spark: SparkSession, table: str, col: str, value, values: Sequence, slot_col: str = "skew_slot"
+) -> DataFrame:
+    """Rows of one value from a skewed table; the slot filter prunes partitions."""
+    slot = list(values).index(value) if value in values else -1
+    return spark.table(table).where((F.col(slot_col) == F.lit(slot)) & (F.col(col) == F.lit(value)))

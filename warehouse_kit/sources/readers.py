@@ -70,10 +70,10 @@ def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False)
     file is read whole so that lines can be numbered; a final line break does
     not start another line.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
     )
     return lines_of_text(files, "file_name", "text")
@@ -81,7 +81,7 @@ def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False)
 
 def lines_of_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Explode whole texts into numbered lines (``line_no`` from 1)."""
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
+    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
     exploded = df.select(
         F.col(id_col), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
