@@ -280,3 +280,15 @@ def global_view(df: DataFrame, name: str) -> str:
     df.createOrReplaceGlobalTempView(name)
     db = df.sparkSession.conf.get("spark.sql.globalTempDatabase", "global_temp")
     return f"{db}.{name}"
+
+
+def publish_folder_view(spark: SparkSession, name: str, path: str, columns: Sequence[str], fmt: str = "parquet") -> None:
+    """Expose a folder that a job keeps rewriting as a catalog view.
+
+    The view reads the folder's current files each time it is queried, so a
+    partition added by a later write needs no registration.
+    """
+    cols = ", ".join(quote_ident(c) for c in columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_table(name)} AS SELECT {cols} FROM {fmt}.{quote_ident(path)}"
+    )

@@ -35,11 +35,13 @@ def run_arch_totals(
     target_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> None:
-    """Process every landed booking file and keep the totals folder current.
+    """Process every landed booking file and keep the totals table current.
 
     The full (small: one row per architecture) result replaces the target
-    after each micro-batch, so a replayed batch rewrites the same totals.
+    table (at ``target_path``) after each micro-batch, so a replayed batch
+    rewrites the same totals.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -47,7 +49,11 @@ def run_arch_totals(
     totals = arch_totals_stream(reader.parquet(source_folder), architectures)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
+        writer = batch.write.mode("overwrite").format("parquet").option("path", target_path)
+        if table:
+            writer.saveAsTable(table)
+        else:
+            writer.save()
 
     query = (
         totals.writeStream.outputMode("complete")

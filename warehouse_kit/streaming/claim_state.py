@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from warehouse_kit.catalog.ddl import publish_folder_view
 from warehouse_kit.operators.versions import merge_latest_into
 
 
@@ -19,6 +20,7 @@ def run_claim_state(
     order_col: str = "load_dtm",
     buckets: int = 64,
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> None:
     """Merge every micro-batch of audit versions into the current-state folder.
 
@@ -32,10 +34,13 @@ def run_claim_state(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     versions = reader.parquet(source_folder)
 
+    columns = [f.name for f in schema.fields]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_into(
-            batch.sparkSession, batch, target_path, f"{staging_root}/batch_{batch_id}", record, order_col, buckets
-        )
+        session = batch.sparkSession
+        merge_latest_into(session, batch, target_path, f"{staging_root}/batch_{batch_id}", record, order_col, buckets)
+        if table:
+            publish_folder_view(session, table, target_path, columns)
 
     query = (
         versions.writeStream.option("checkpointLocation", checkpoint)

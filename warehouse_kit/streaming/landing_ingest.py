@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warehouse_kit.catalog.ddl import publish_folder_view
 from warehouse_kit.functions.text import split_fields
 from warehouse_kit.sources.readers import lines_of_text
 
@@ -50,14 +51,32 @@ def classify_claim_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def run_claim_ingest(
-    spark: SparkSession, watch_folder: str, valid_path: str, quarantine_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    watch_folder: str,
+    valid_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    tables: tuple[str, str] | None = None,
 ) -> None:
     """Process every file that has landed in ``watch_folder`` exactly once.
 
     Each micro-batch writes its valid and quarantined lines under its own
     ``batch_id`` partition with a dynamic overwrite, so a batch replayed after
-    a restart replaces its own output instead of adding to it.
+    a restart replaces its own output instead of adding to it. With
+    ``tables`` (valid, quarantine) both are published under those names.
     """
     reader = spark.readStream.format("text").option("wholetext", True)
     if files_per_batch:
@@ -74,7 +93,7 @@ def run_claim_ingest(
         try:
             for path, rows, cols in (
                 (valid_path, classified.where(F.col("reason").isNull()), VALID_COLUMNS),
-                (quarantine_path, classified.where(F.col("reason").isNotNull()), ["file_name", "line_no", "line", "reason"]),
+                (quarantine_path, classified.where(F.col("reason").isNotNull()), QUARANTINE_COLUMNS),
             ):
                 (
                     rows.select(*cols, "batch_id")
@@ -85,6 +104,10 @@ def run_claim_ingest(
                 )
         finally:
             classified.unpersist()
+        if tables:
+            for name, path, cols in ((tables[0], valid_path, VALID_COLUMNS), (tables[1], quarantine_path, QUARANTINE_COLUMNS)):
+                if _has_files(batch.sparkSession, path):
+                    publish_folder_view(batch.sparkSession, name, path, cols)
 
     query = (
         files.writeStream.option("checkpointLocation", checkpoint)
