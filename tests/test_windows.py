@@ -104,3 +104,38 @@ def test_late_arrivals_against_brute_force(spark, tmp_path):
     )
     got = {r.load_day: (r.total_lines, r.late_lines, r.max_lag_days) for r in bookings_late_arrivals(spark, folder).collect()}
     assert got == {20240111: (3, 1, 10)}
+
+
+def test_group_sequence_and_running_totals_with_a_hot_group(spark):
+    from warehouse_kit.operators.numbering import running_before, with_group_sequence
+
+    rows = [("HOT", i % 50, i) for i in range(3000)] + [(None, 1, 1), (None, 1, 2), ("cold", 5, 3)]
+    df = spark.createDataFrame(rows, "g STRING, v INT, id INT")
+    seq = with_group_sequence(df, ["g"], [F.col("v").desc(), F.col("id")], "rn", bins=7).collect()
+    by_group = {}
+    for r in seq:
+        by_group.setdefault(r.g, []).append((r.rn, r.v, r.id))
+    for g, items in by_group.items():
+        items.sort()
+        assert [rn for rn, _, _ in items] == list(range(1, len(items) + 1))
+        assert [(-v, i) for _, v, i in items] == sorted((-v, i) for _, v, i in items)
+    weighted = running_before(df.withColumn("w", F.lit(2)), ["g"], ["id"], "w", "before", bins=5)
+    hot = sorted((r.id, r.before) for r in weighted.where(F.col("g") == "HOT").collect())
+    assert hot == [(i, 2 * i) for i in range(3000)]
+
+
+def test_claim_version_ranking_properties(spark, sf001):
+    from warehouse_kit.plans.claims import claim_audit_version_ranking
+
+    rows = claim_audit_version_ranking(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/claim_audit_trail.parquet").count()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.claim_nbr, r.claim_sqnc_nbr), []).append(r)
+    for items in groups.values():
+        assert sorted(r.row_number for r in items) == list(range(1, len(items) + 1))
+        for r in items:
+            assert r.rankingnum == 1 + sum(1 for o in items if o.load_dtm > r.load_dtm)
+        by_number = sorted(items, key=lambda r: r.row_number)
+        loads = [r.load_dtm for r in by_number]
+        assert loads == sorted(loads, reverse=True)

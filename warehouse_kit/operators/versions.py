@@ -4,31 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warehouse_kit.operators.numbering import with_group_sequence
+from warehouse_kit.operators.windows import rank_by_counting
+
 
 def rank_versions(
     df: DataFrame, record: Sequence[str], order_col: str, rank_name: str = "rank", number_name: str = "row_number"
 ) -> DataFrame:
     """Gapped rank and row number of each version, newest ``order_col`` first.
 
-    Both come from one window, so the rows are shuffled once by record.
+    Both are computed by ranges (``with_group_sequence``, ``rank_by_counting``),
+    so a record with a very large share of the versions is still spread over
+    many tasks.
     """
-    w = Window.partitionBy(*record).orderBy(F.col(order_col).desc())
-    return df.withColumn(rank_name, F.rank().over(w)).withColumn(number_name, F.row_number().over(w))
+    numbered = with_group_sequence(df, record, [F.col(order_col).desc()], number_name)
+    ranked = rank_by_counting(numbered, record, order_col, rank_name, descending=True)
+    return ranked.select(*df.columns, rank_name, number_name)
 
 
 def latest_versions(df: DataFrame, record: Sequence[str], order_col: str) -> DataFrame:
     """Rows whose ``order_col`` equals their record's latest, exact repeats collapsed.
 
-    Ties on the latest value all stay. The window's shuffle by record also
-    serves the de-duplication, so the rows are shuffled once.
+    Ties on the latest value all stay. The latest value per record comes from
+    an aggregate (combined map-side), and the rows are joined to it on
+    (record, value): a record with many versions spreads over its values, and
+    the join's partitioning also serves the de-duplication.
     """
-    w = Window.partitionBy(*record)
     cols = df.columns
-    latest = df.withColumn("_latest", F.max(order_col).over(w)).where(F.col(order_col) == F.col("_latest"))
-    return latest.select(*cols).dropDuplicates()
+    latest = df.groupBy(*record).agg(F.max(order_col).alias(order_col))
+    kept = df.join(latest, [*record, order_col], "left_semi")
+    return kept.select(*cols).dropDuplicates()
 
 
 def record_bucket(record: Sequence[str], buckets: int):

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warehouse_kit.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
+from warehouse_kit.operators.numbering import running_before
+
 
 
 def _order(value: str, descending: bool) -> Column:
@@ -38,8 +39,8 @@ def _null_safe_join(df: DataFrame, ranks: DataFrame, keys: Sequence[str], how: s
     for k in keys:
         c = df[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    if fits(r, DEFAULT_BROADCAST_ROWS):
-        r = F.broadcast(r)
+    # Adaptive execution broadcasts the rank table when its measured size is
+    # small; otherwise this is a shuffle join that splits skewed keys.
     joined = df.join(r, cond, how)
     return joined.drop(*[f"_r_{k}" for k in keys])
 
@@ -54,16 +55,14 @@ def rank_by_counting(
     """Gapped rank of ``value`` within groups: 1 plus the rows strictly ahead.
 
     NULL values come after all others and share the rank that follows. NULL
-    group keys form one group. Safe when one group holds a large share of
-    rows, since no task ever sees a whole group.
+    group keys form one group. Rows are first counted per (group, value) with
+    map-side combining; the running count over that table is computed by
+    ranges (``running_before``), so neither a hot group nor a group with many
+    distinct values lands in one task. The ranks join back on (group, value).
     """
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*by).orderBy(_order(value, descending)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranks = counts.select(
-        *by, value, (F.sum("_n").over(w) - F.col("_n") + F.lit(1)).cast("int").alias(name)
-    )
+    ahead = running_before(counts, by, [_order(value, descending)], "_n", "_ahead")
+    ranks = ahead.select(*by, value, (F.col("_ahead") + F.lit(1)).cast("int").alias(name))
     return _null_safe_join(df, ranks, [*by, value], "inner")
 
 
