@@ -118,6 +118,14 @@ def test_sql_script_returns_last_result(spark, ws):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_sql_script_result_table_is_read_not_gathered(spark, ws):
+    table = f"{ws.database}.totals"
+    script = f"BEGIN CREATE TABLE {table} USING parquet AS SELECT id % 7 AS k, COUNT(*) AS n FROM range(1000) GROUP BY 1; END"
+    result = run_sql_job(spark, script, {"spark.sql.shuffle.partitions": "3"}, table)
+    assert "LocalTableScan" not in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.k, r.n) for r in result.collect()) == [(k, len(range(k, 1000, 7))) for k in range(7)]
+
+
 def test_checkpoint_is_independent_of_sources(spark, ws):
     src = ws.folder("src")
     spark.range(10).write.parquet(src)

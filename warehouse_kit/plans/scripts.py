@@ -21,24 +21,28 @@ def run_query(spark: SparkSession, sql: str, params: dict) -> DataFrame:
     return spark.sql(sql, args=params)
 
 
-def run_sql_job(spark: SparkSession, script: str, conf: Mapping[str, str] | None = None) -> DataFrame:
-    """Run a ``BEGIN ... END`` SQL script and return its last result.
+def run_sql_job(
+    spark: SparkSession, script: str, conf: Mapping[str, str] | None = None, result_table: str | None = None
+) -> DataFrame:
+    """Run a ``BEGIN ... END`` SQL script and return its result.
 
     ``conf`` settings (``SET`` does not work inside a script) apply while
-    the script runs and are restored afterwards; the returned result is
-    materialised before that.
+    the script runs and are restored afterwards. Spark runs a script
+    eagerly and hands back the rows of its last statement already gathered
+    on the driver, so a script whose result can grow with the data should
+    write it into a table and name that table as ``result_table``: the job
+    then returns a read of the table, which stays distributed.
     """
     with ExitStack() as stack:
         for k, v in (conf or {}).items():
             stack.enter_context(session_setting(spark, k, v))
         result = spark.sql(script)
-        rows = result.collect()
-        schema = result.schema
-    return spark.createDataFrame(rows, schema)
+    return spark.table(result_table) if result_table else result
 
 
 def daily_load_script(database: str, source_view: str) -> str:
-    """A load script: build a daily totals table from the bookings, then report it."""
+    """A load script: build a daily totals table from the bookings; an empty
+    source still leaves one row with zero counts, so the load is visible."""
     db, src = quote_ident(database), quote_ident(source_view)
     return f"""
 BEGIN
@@ -57,7 +61,9 @@ def sql_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "sql_script")
     view = f"bookings_{ws.database}"
     source_table(spark, data_dir, "bookings").createOrReplaceTempView(view)
-    return run_sql_job(spark, daily_load_script(ws.database, view), {"spark.sql.shuffle.partitions": "16"})
+    result = f"{quote_ident(ws.database)}.daily_bookings"
+    loaded = run_sql_job(spark, daily_load_script(ws.database, view), {"spark.sql.shuffle.partitions": "16"}, result)
+    return loaded.select("load_day", "line_count", "booked_total")
 
 
 DAILY_LOAD_SCRIPT_SQL = """
