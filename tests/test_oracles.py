@@ -22,6 +22,7 @@ CASES = [
     (booking_tables.partition_column_stats_job, booking_tables.PARTITION_COLUMN_STATS_SQL),
     (booking_tables.multi_target_insert, booking_tables.MULTI_TARGET_INSERT_SQL),
     (claims.claim_latest_version, claims.CLAIM_LATEST_VERSION_SQL),
+    (claims.claim_status_transitions, claims.CLAIM_STATUS_TRANSITIONS_SQL),
     (claims.current_state_upsert, claims.CLAIM_LATEST_VERSION_SQL),
     (employees.employee_salary_rank, employees.EMPLOYEE_SALARY_RANK_SQL),
     (employees.second_highest_salary, employees.SECOND_HIGHEST_SALARY_SQL),

@@ -139,3 +139,31 @@ def test_claim_version_ranking_properties(spark, sf001):
         by_number = sorted(items, key=lambda r: r.row_number)
         loads = [r.load_dtm for r in by_number]
         assert loads == sorted(loads, reverse=True)
+
+
+def test_value_changes_against_brute_force_with_a_hot_record(spark):
+    from warehouse_kit.operators.versions import value_changes
+
+    # One record holds most rows; NULL record keys form one record; repeats add nothing.
+    hot = [("HOT", 1, i, ["A", "A", "B", None, "B", "C"][i % 6]) for i in range(600)]
+    rows = hot + [
+        (None, None, 1, "X"), (None, None, 2, "X"), (None, None, 3, "Y"),
+        ("c", 2, 5, "P"), ("c", 2, 5, "P"), ("c", 2, 7, "P"), ("c", 2, 9, "Q"),
+    ]
+    df = spark.createDataFrame(rows, "r STRING, s INT, t INT, v STRING")
+    got = [tuple(r) for r in value_changes(df, ["r", "s"], ["t"], "v", "n", "prev").collect()]
+
+    want = []
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    for key, items in groups.items():
+        items.sort(key=lambda x: x[2])
+        n, prev, first = 0, None, True
+        for it in items:
+            if first or it[3] != prev:
+                n += 1
+                want.append((*key, it[2], it[3], n, None if first else prev))
+            prev, first = it[3], False
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert sum(1 for r in got if r[0] == "HOT") == 500

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.operators.numbering import with_group_sequence
@@ -96,3 +96,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def value_changes(
+    df: DataFrame,
+    record: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    change_name: str = "change_no",
+    previous_name: str = "previous",
+) -> DataFrame:
+    """The rows of each record whose ``value`` differs from the record's previous row.
+
+    Rows are put in ``order`` within their record; a record's first row always
+    counts as a change (its ``previous_name`` is NULL). The changes are
+    numbered 1..k per record in the same order. ``order`` must set every row's
+    place among rows whose values differ (ties among equal values are harmless).
+
+    Each row is numbered within its record by ranges (``with_group_sequence``)
+    and joined to its predecessor on (record, number): the join key is unique
+    per row, so a record holding a large share of the rows is spread over
+    many tasks instead of landing in one window partition.
+    """
+    cols = df.columns
+    seq = with_group_sequence(df, record, order, "_seq")
+    prev = seq.select(
+        *[F.col(c).alias(f"_p_{c}") for c in record],
+        (F.col("_seq") + F.lit(1)).alias("_p_seq"),
+        F.col(value).alias(previous_name),
+    )
+    cond = seq["_seq"] == prev["_p_seq"]
+    for c in record:
+        cond = cond & seq[c].eqNullSafe(prev[f"_p_{c}"])
+    joined = seq.join(prev, cond, "left")
+    first = F.col("_p_seq").isNull()
+    changed = joined.where(first | ~F.col(value).eqNullSafe(F.col(previous_name)))
+    changes = changed.select(*cols, previous_name)
+    numbered = with_group_sequence(changes, record, order, change_name)
+    return numbered.select(*cols, change_name, previous_name)

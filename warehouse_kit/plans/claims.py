@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from warehouse_kit.catalog.ddl import create_managed_table, global_view, table_columns, temp_view
 from warehouse_kit.functions.dates import load_time
 from warehouse_kit.operators.layout import checkpoint_result, merge_partitions, resize_partitions
-from warehouse_kit.operators.versions import latest_versions, merge_latest_into, rank_versions
+from warehouse_kit.operators.versions import latest_versions, merge_latest_into, rank_versions, value_changes
 from warehouse_kit.sinks.exports import convert_format, read_compressed_csv, write_compressed
 from warehouse_kit.sources.readers import source_table
 from warehouse_kit.workspace import new_workspace
@@ -43,6 +43,50 @@ JOIN (SELECT claim_nbr, claim_sqnc_nbr, MAX(load_dtm) AS m FROM claim_audit_trai
 """
 
 
+def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of status in each claim line's history, oldest first.
+
+    Statuses are compared upper-cased and trimmed; versions without a status
+    are left out. A line's versions are put in load order (load time, then
+    event time, then status, NULLs first), and a version is a change when its
+    status differs from the previous version's; the first version with a
+    status opens the history with an empty ``from_status``. Repeated copies
+    and re-sent versions with an unchanged status add nothing. Each change
+    carries the load and event times of the version that made it.
+    """
+    status = F.nullif(F.upper(F.trim(F.col("claim_status"))), F.lit(""))
+    versions = (
+        claims(spark, data_dir)
+        .select(*RECORD, "load_dtm", "event_dtm", status.alias("to_status"))
+        .where(F.col("to_status").isNotNull())
+    )
+    order = [F.col("load_dtm").asc_nulls_first(), F.col("event_dtm").asc_nulls_first(), F.col("to_status")]
+    changes = value_changes(versions, RECORD, order, "to_status", "change_no", "from_status")
+    return changes.select(*RECORD, "change_no", "from_status", "to_status", "load_dtm", "event_dtm")
+
+
+CLAIM_STATUS_TRANSITIONS_SQL = """
+WITH v AS (
+  SELECT claim_nbr, claim_sqnc_nbr, load_dtm, event_dtm, NULLIF(UPPER(TRIM(claim_status)), '') AS to_status
+  FROM claim_audit_trail
+), o AS (
+  SELECT *, LAG(to_status) OVER (
+    PARTITION BY claim_nbr, claim_sqnc_nbr
+    ORDER BY load_dtm ASC NULLS FIRST, event_dtm ASC NULLS FIRST, to_status) AS from_status,
+    ROW_NUMBER() OVER (
+    PARTITION BY claim_nbr, claim_sqnc_nbr
+    ORDER BY load_dtm ASC NULLS FIRST, event_dtm ASC NULLS FIRST, to_status) AS n
+  FROM v WHERE to_status IS NOT NULL
+), c AS (SELECT * FROM o WHERE n = 1 OR from_status <> to_status)
+SELECT claim_nbr, claim_sqnc_nbr,
+  CAST(ROW_NUMBER() OVER (
+    PARTITION BY claim_nbr, claim_sqnc_nbr
+    ORDER BY load_dtm ASC NULLS FIRST, event_dtm ASC NULLS FIRST, to_status) AS INTEGER) AS change_no,
+  from_status, to_status, load_dtm, event_dtm
+FROM c
+"""
+
+
 def current_state_upsert(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00", buckets: int = 16
 ) -> DataFrame:
