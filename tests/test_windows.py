@@ -167,3 +167,16 @@ def test_value_changes_against_brute_force_with_a_hot_record(spark):
             prev, first = it[3], False
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert sum(1 for r in got if r[0] == "HOT") == 500
+
+
+def test_nth_highest_with_a_hot_group_against_brute_force(spark):
+    rows = [(i, 1, i % 97) for i in range(2000)] + [(3000 + i, None, v) for i, v in enumerate([5, 5, 3, None])] + [(4000, 2, 1)]
+    df = spark.createDataFrame(rows, "id INT, g INT, v INT")
+    for n in (1, 3, 97, 98):
+        got = {r.id for r in nth_highest(df, ["g"], "v", n).collect()}
+        want = set()
+        for g in {r[1] for r in rows}:
+            values = sorted({r[2] for r in rows if r[1] == g and r[2] is not None}, reverse=True)
+            if len(values) >= n:
+                want |= {r[0] for r in rows if r[1] == g and r[2] == values[n - 1]}
+        assert got == want

@@ -67,11 +67,17 @@ def rank_by_counting(
 
 
 def nth_highest(df: DataFrame, by: Sequence[str], value: str, n: int) -> DataFrame:
-    """Rows holding the n-th highest distinct non-NULL ``value`` of their group."""
+    """Rows holding the n-th highest distinct non-NULL ``value`` of their group.
+
+    A value's dense rank is 1 plus the number of distinct values above it in
+    its group. The distinct (group, value) pairs are counted by ranges
+    (``running_before``), so a group with a very large share of the rows or
+    of the distinct values never lands in one task.
+    """
     distinct_values = df.where(F.col(value).isNotNull()).select(*by, value).distinct()
-    w = Window.partitionBy(*by).orderBy(F.col(value).desc())
-    wanted = distinct_values.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") == n)
-    return _null_safe_join(df, wanted.select(*by, value), [*by, value], "left_semi")
+    ahead = running_before(distinct_values, by, [F.col(value).desc()], None, "_ahead")
+    wanted = ahead.where(F.col("_ahead") == F.lit(n - 1)).select(*by, value)
+    return _null_safe_join(df, wanted, [*by, value], "left_semi")
 
 
 def top_n_per_group(
