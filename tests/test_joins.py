@@ -77,3 +77,12 @@ def test_cross_join_refuses_unbounded_sides(spark):
     with pytest.raises(ValueError):
         cross_join(spark.range(20), spark.range(3), max_rows=10)
     assert cross_join(spark.range(4), spark.range(3), max_rows=10).count() == 12
+
+
+def test_size_check_bounds_rows_and_bytes(spark):
+    from warehouse_kit.operators.sizing import fits
+
+    wide = spark.range(50).selectExpr("id", "repeat('x', 1000) AS `pad.text`")
+    assert fits(wide, 50) and not fits(wide, 49)
+    assert not fits(wide, 50, max_bytes=40_000) and fits(wide, 50, max_bytes=60_000)
+    assert fits(spark.range(0), 0)

@@ -3,18 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A side with at most this many rows may be copied to every task.
+# A side may be copied to every task when it has at most this many rows and
+# its rows, written out as JSON text, take at most this many bytes.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def quote_name(name: str) -> str:
+    """A column name quoted so dots and other signs are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
 
-    Reads no more than ``max_rows + 1`` rows, so the check stays cheap on a
-    large input.
+
+def fits(df: DataFrame, max_rows: int, max_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and (unless ``max_bytes``
+    is None) at most ``max_bytes`` bytes of row text.
+
+    Reads no more than ``max_rows + 1`` rows in one job, so the check stays
+    cheap on a large input. The text length of a row is an upper-side
+    measure of what the row takes once copied (names and digits written out).
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    capped = df.limit(max_rows + 1)
+    if max_bytes is None:
+        return capped.count() <= max_rows
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(quote_name(c)) for c in df.columns])))), F.lit(0))
+    row = capped.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
+    return row.n <= max_rows and row.b <= max_bytes
 
 
 def fair_share(total_rows: int, tasks: int) -> int:
