@@ -69,6 +69,26 @@ def test_update_keeps_partitioning_and_rows(spark, ws):
     assert got == sorted([(1, "IOT", 1), (1, "IOT", 1), (2, "IOT\t", 2), (3, None, None)])
 
 
+def test_update_rewrites_only_partitions_with_matches(spark, ws):
+    t = ws.table("days")
+    rows = [(i, "x" if i % 10 else "fix me", i % 5) for i in range(1, 51)] + [(0, "y", None)]
+    append_partitioned(spark.createDataFrame(rows, "id INT, name STRING, day INT"), t, ["day"])
+
+    def files():
+        got = spark.table(t).select("day", F.col("_metadata.file_path").alias("f")).distinct().collect()
+        return {(r.day, r.f) for r in got}
+
+    before = files()
+    # Rows 10, 20, ... all sit in day 0.
+    rewritten = update_rows(spark, t, F.col("name") == "fix me", {"name": F.lit("fixed")}, ws.table("days_work"))
+    after = files()
+    assert rewritten == sum(1 for r in rows if r[2] == 0)
+    assert {x for x in before if x[0] != 0} == {x for x in after if x[0] != 0}
+    assert not {x for x in before if x[0] == 0} & {x for x in after if x[0] == 0}
+    want = sorted((i, "fixed" if n == "fix me" else n, d) for i, n, d in rows)
+    assert sorted(tuple(r) for r in spark.table(t).select("id", "name", "day").collect()) == want
+
+
 def test_staged_refresh_failure_leaves_target(spark, ws):
     t = ws.table("target")
     spark.range(5).write.saveAsTable(t)

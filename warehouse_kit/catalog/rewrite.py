@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.catalog.ddl import create_table, drop_table, repair_partitions
+from warehouse_kit.catalog.ddl import create_table, drop_table, list_partitions, repair_partitions
 from warehouse_kit.catalog.info import TableInfo, session_setting, table_info
 
 
@@ -81,14 +81,49 @@ def update_rows(
 ) -> int:
     """Set columns to new values on rows matching ``where``; other rows unchanged.
 
-    A single-writer rewrite through a work table, not a transaction.
+    A single-writer rewrite through a work table, not a transaction. On a
+    partitioned (not bucketed) table only the partitions holding a matching
+    row are read (pruned at the scan), staged and replaced through a dynamic
+    partition overwrite, so an update of a few days rewrites those days, not
+    the table; when nine in ten partitions or more hold a match the whole
+    table is rewritten. Returns the number of rows rewritten.
     """
     current = spark.table(table)
     cols = [
         F.when(where, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
         for c in current.columns
     ]
-    return staged_refresh(spark, current.select(*cols), table, work_table, work_path)
+    info = table_info(spark, table)
+    if not info.partition_by or info.bucket_by:
+        return staged_refresh(spark, current.select(*cols), table, work_table, work_path)
+    from warehouse_kit.sinks.writes import overwrite_partitions
+
+    by = info.partition_by
+    # One row per partition holding a match: bounded by the partition count.
+    touched = [tuple(r) for r in current.where(where).select(*by).distinct().collect()]
+    if not touched:
+        return 0
+    # When nearly every partition holds a match, one whole rewrite is cheaper
+    # than replacing the partitions one by one.
+    if len(touched) * 10 >= len(list_partitions(spark, table)) * 9:
+        return staged_refresh(spark, current.select(*cols), table, work_table, work_path)
+    if len(by) == 1:
+        values = [t[0] for t in touched]
+        keep = F.col(by[0]).isin([v for v in values if v is not None])
+        if None in values:
+            keep = keep | F.col(by[0]).isNull()
+        affected = current.where(keep)
+    else:
+        chosen = spark.createDataFrame(touched, current.select(*by).schema)
+        chosen = chosen.select(*[F.col(c).alias(f"_t_{c}") for c in by])
+        cond = None
+        for c in by:
+            eq = current[c].eqNullSafe(chosen[f"_t_{c}"])
+            cond = eq if cond is None else cond & eq
+        affected = current.join(F.broadcast(chosen), cond, "left_semi")
+    expected = write_work_table(affected.select(*cols), work_table, work_path)
+    overwrite_partitions(spark.table(work_table), table, by)
+    return expected
 
 
 def rewrite_table(
