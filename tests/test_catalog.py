@@ -202,3 +202,20 @@ def test_show_create_table_recreates_layout(spark, ws):
         spark.catalog.setCurrentDatabase("default")
     assert info.partition_by == ["day"] and info.bucket_by == ["quote"] and info.num_buckets == 4
     assert spark.table(other.table("b_copy")).columns == ["id", "quote", "day"]
+
+
+def test_row_fingerprint_sees_moved_nulls_lost_and_extra_rows(spark):
+    from warehouse_kit.operators.layout import row_fingerprint
+
+    schema = "a STRING, b STRING, n INT"
+    base = [("x", None, 1), (None, "x", 1), ("y", "y", None), ("y", "y", None)]
+    fp = row_fingerprint(spark.createDataFrame(base, schema))
+    assert fp == row_fingerprint(spark.createDataFrame(list(reversed(base)), schema).repartition(3))
+    for changed in (
+        [("x", None, 1), ("x", None, 1), ("y", "y", None), ("y", "y", None)],
+        base[:3],
+        base + [("z", None, 0)],
+        [(None, "x", 1), (None, "x", 1), ("y", "y", None), ("y", "y", None)],
+    ):
+        assert row_fingerprint(spark.createDataFrame(changed, schema)) != fp
+    assert row_fingerprint(spark.createDataFrame([], schema))[0] == 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.catalog.ddl import create_table, drop_table, list_partitions, repair_partitions
 from warehouse_kit.catalog.info import TableInfo, session_setting, table_info
+from warehouse_kit.operators.layout import row_fingerprint
 
 
 def _writer(df: DataFrame, info: TableInfo, fmt: str | None = None):
@@ -214,8 +215,8 @@ def move_table(spark: SparkSession, table: str, database: str) -> str:
     """Move a table into another database under the same name.
 
     An external table is declared again over the same files (nothing is moved
-    or deleted). A managed table is copied, verified equal in rows, and only
-    then dropped from the old database.
+    or deleted). A managed table is copied, verified equal in rows (count and
+    row hash sums), and only then dropped from the old database.
     """
     info = table_info(spark, table)
     short = table.split(".")[-1]
@@ -239,7 +240,7 @@ def move_table(spark: SparkSession, table: str, database: str) -> str:
         return new_name
     _writer(source, info).mode("errorifexists").saveAsTable(new_name)
     moved = spark.table(new_name)
-    if moved.count() != source.count() or moved.exceptAll(source).limit(1).count() > 0:
+    if row_fingerprint(moved) != row_fingerprint(source):
         drop_table(spark, new_name)
         raise RuntimeError(f"copy of {table} into {database} does not match; original kept")
     drop_table(spark, table)

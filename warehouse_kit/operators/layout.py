@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from warehouse_kit.operators.sizing import quote_name
 from warehouse_kit.workspace import checkpoint_dir
 
 # Small-file threshold and target size for compaction, in bytes.
@@ -109,11 +110,38 @@ def compact_partitions(
     return values
 
 
+def row_fingerprint(df: DataFrame) -> tuple:
+    """Row count and two order-independent sums of row hashes.
+
+    Equal multisets of rows give equal fingerprints whatever the partitioning
+    or order; a changed, lost or extra row changes them except with a chance
+    of about 2^-96. Each column is hashed next to a flag saying whether it is
+    NULL, so NULLs in different places do not cancel out. One pass with
+    map-side combining: no row is shuffled.
+    """
+    parts = []
+    for c in df.columns:
+        col = F.col(quote_name(c))
+        parts += [col, col.isNull()]
+    if not parts:
+        parts = [F.lit(0)]
+    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
+    h2 = F.hash(*parts).cast("decimal(38,0)")
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return (row.n, row.h1, row.h2)
+
+
 def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Copy rows to ``dst`` (replacing it) with the same partitioning, then prove equality.
 
-    The copy is read back and compared with the source as multisets in both
-    directions; a difference raises before the copy is reported.
+    The copy is read back and its row fingerprint (count and two hash sums,
+    ``row_fingerprint``) is compared with the source's; a difference raises
+    before the copy is reported. Each side is read once and no row is
+    shuffled for the check.
     """
     from warehouse_kit.sinks.writes import spread_by_key
 
@@ -123,7 +151,7 @@ def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt:
         w = w.partitionBy(*partition_by)
     w.save(dst)
     copy = spark.read.format(fmt).load(dst).select(*df.columns)
-    if copy.exceptAll(df).limit(1).count() or df.exceptAll(copy).limit(1).count():
+    if row_fingerprint(copy) != row_fingerprint(df):
         raise RuntimeError(f"copy at {dst} differs from its source")
     return copy
 
