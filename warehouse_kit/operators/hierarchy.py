@@ -3,7 +3,8 @@
 Each round replaces every node's pointer by its pointer's pointer, so a chain
 of length L resolves in about log2(L) rounds of one join each; no round
 collects the tree or walks it on the driver. The state is checkpointed each
-round to keep the plan short.
+round to keep the plan short. Only nodes still unresolved take the join, so
+later rounds touch fewer rows.
 """
 
 from __future__ import annotations
@@ -50,17 +51,16 @@ def resolve_levels(
     for _ in range(rounds):
         if state.where(~F.col("_done")).limit(1).count() == 0:
             break
-        a = state.alias("a")
+        # Resolved nodes pass through; only pending nodes take the join.
+        a = state.where(~F.col("_done")).alias("a")
         b = state.alias("b")
         step = a.join(b, F.col("a._ptr") == F.col("b._id"), "left").select(
             F.col("a._id").alias("_id"),
-            F.when(F.col("a._done"), F.col("a._ptr")).otherwise(F.col("b._ptr")).alias("_ptr"),
-            F.when(F.col("a._done"), F.col("a._dist"))
-            .otherwise(F.col("a._dist") + F.col("b._dist"))
-            .alias("_dist"),
-            (F.col("a._done") | F.coalesce(F.col("b._done"), F.lit(False))).alias("_done"),
+            F.col("b._ptr").alias("_ptr"),
+            (F.col("a._dist") + F.col("b._dist")).alias("_dist"),
+            F.coalesce(F.col("b._done"), F.lit(False)).alias("_done"),
         )
-        state = step.checkpoint()
+        state = state.where(F.col("_done")).unionByName(step).checkpoint()
     resolved = state.select(
         F.col("_id").alias(id_col),
         F.when(F.col("_done"), F.col("_dist") + 1).cast("int").alias(level_name),
