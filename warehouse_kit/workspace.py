@@ -39,14 +39,15 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; set one only when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = scratch_root(spark) + "/checkpoints"
-        spark.sparkContext.setCheckpointDir(current)
-    else:
-        # The setting is read at context start; make sure the context uses it.
-        spark.sparkContext.setCheckpointDir(current)
+    """The shared checkpoint folder: the one the context already uses, else the
+    cluster's ``spark.checkpoint.dir`` setting; a folder under the scratch
+    root is set only when neither names one."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    current = spark.conf.get("spark.checkpoint.dir", None) or scratch_root(spark) + "/checkpoints"
+    sc.setCheckpointDir(current)
     return current
 
 
