@@ -23,6 +23,7 @@ CASES = [
     (booking_tables.multi_target_insert, booking_tables.MULTI_TARGET_INSERT_SQL),
     (claims.claim_latest_version, claims.CLAIM_LATEST_VERSION_SQL),
     (claims.claim_status_transitions, claims.CLAIM_STATUS_TRANSITIONS_SQL),
+    (claims.claim_late_versions, claims.CLAIM_LATE_VERSIONS_SQL),
     (claims.current_state_upsert, claims.CLAIM_LATEST_VERSION_SQL),
     (employees.employee_salary_rank, employees.EMPLOYEE_SALARY_RANK_SQL),
     (employees.second_highest_salary, employees.SECOND_HIGHEST_SALARY_SQL),

@@ -87,6 +87,36 @@ FROM c
 """
 
 
+def claim_late_versions(spark: SparkSession, data_dir: str, min_lag_days: int = 14) -> DataFrame:
+    """Per load date: claim versions, versions loaded at least ``min_lag_days``
+    days after the change they record, and the largest lag, to size claim
+    reload windows.
+
+    Exact repeats count once; their copies collapse map-side before any
+    shuffle. Versions without an event time count as loaded but not late.
+    """
+    versions = claims(spark, data_dir).select(*CLAIM_COLUMNS).dropDuplicates()
+    lag = F.datediff(F.to_date("load_dtm"), F.to_date("event_dtm"))
+    return (
+        versions.select(F.to_date("load_dtm").alias("load_date"), lag.alias("lag_days"))
+        .groupBy("load_date")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.count_if(F.col("lag_days") >= min_lag_days).cast("bigint").alias("late_versions"),
+            F.max("lag_days").cast("int").alias("max_lag_days"),
+        )
+    )
+
+
+CLAIM_LATE_VERSIONS_SQL = """
+SELECT CAST(load_dtm AS DATE) AS load_date, COUNT(*) AS versions,
+       COUNT(*) FILTER (WHERE date_diff('day', CAST(event_dtm AS DATE), CAST(load_dtm AS DATE)) >= 14) AS late_versions,
+       CAST(MAX(date_diff('day', CAST(event_dtm AS DATE), CAST(load_dtm AS DATE))) AS INTEGER) AS max_lag_days
+FROM (SELECT DISTINCT * FROM claim_audit_trail)
+GROUP BY 1
+"""
+
+
 def current_state_upsert(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00", buckets: int = 16
 ) -> DataFrame:
