@@ -68,6 +68,25 @@ def test_numbered_lines_of_whole_files(spark, ws):
     assert text_lines(texts, "id", "text").count() == 3
 
 
+def test_numbered_lines_of_files_read_in_many_splits(spark, ws):
+    from warehouse_kit.catalog.info import session_setting
+
+    folder = _local(ws.folder("split_lines"))
+    big = "".join(f"row {i} {'x' * (i % 37)}\n" for i in range(30_000))
+    _write_text(folder, "big.txt", big)
+    _write_text(os.path.join(folder, "sub"), "big.txt", "same name\r\nother folder\n\n")
+    _write_text(folder, "empty.txt", "")
+    _write_text(folder, "last.txt", "no final break")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "65536"):
+        df = read_lines_of_files(spark, folder, recursive=True)
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted(tuple(r) for r in df.collect())
+    want = [("big.txt", i + 1, line) for i, line in enumerate(big.split("\n")[:-1])]
+    want += [("big.txt", 1, "same name\r"), ("big.txt", 2, "other folder"), ("big.txt", 3, "")]
+    want += [("last.txt", 1, "no final break")]
+    assert got == sorted(want)
+
+
 def test_recursive_read_ignores_folder_names(spark, ws):
     root = ws.folder("nested")
     spark.range(3).write.parquet(root + "/feed=x/2024/01")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,17 +66,37 @@ def read_csv_typed(
 def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Every line of every text file under ``path`` with its file name and number.
 
-    Columns: ``file_name`` (base name), ``line_no`` (from 1) and ``line``. Each
-    file is read whole so that lines can be numbered; a final line break does
-    not start another line.
+    Columns: ``file_name`` (base name), ``line_no`` (from 1) and ``line``.
+    Lines end at ``\n`` only (a ``\r`` stays in the line); a final line
+    break does not start another line and an empty file has no lines.
+
+    Files are read in splits, so a large file spreads over many tasks. A line
+    belongs to the split it starts in, and a split's lines are read in order
+    by one task, so a line's number is the lines of the file's earlier splits
+    plus its place in its own split (from a read-order id). Only a table with
+    one row per split is aggregated and joined back; no line is shuffled for
+    the numbering and no task holds a whole file.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_read"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("_path", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_read").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return lines_of_text(files, "file_name", "text")
+    numbered = raw.join(offsets, ["_path", "_start"])
+    line_no = F.col("_before") + (F.col("_read") - F.col("_first")) + F.lit(1)
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def lines_of_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
