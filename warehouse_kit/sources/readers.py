@@ -80,13 +80,27 @@ def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False)
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    raw = reader.text(path).select(
+    return number_scanned_lines(reader.text(path).select(*scanned_line_columns()))
+
+
+def scanned_line_columns() -> list[Column]:
+    """The columns a text scan must hand to ``number_scanned_lines``."""
+    return [
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_read"),
         F.col("value").alias("line"),
-    )
+    ]
+
+
+def number_scanned_lines(scanned: DataFrame) -> DataFrame:
+    """Number the lines of a text scan within their files.
+
+    ``scanned`` must be the scan itself (``scanned_line_columns``), with no shuffle in between, so that
+    each split's lines arrive in file order from one task. Returns
+    ``file_name``, ``line_no`` (from 1) and ``line``.
+    """
+    raw = scanned.withColumn("_read", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_read").alias("_first")
     )

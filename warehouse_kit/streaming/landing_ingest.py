@@ -1,7 +1,7 @@
 """Ingest of pipe-delimited claim files as they land, with a quarantine.
 
-Files are read whole so that every line keeps its file name and number. A
-line is valid when it has exactly five fields, a whole-number line number, a
+Files are read in splits, so a large file spreads over many tasks, and every
+line keeps its file name and its number within the file. A line is valid when it has exactly five fields, a whole-number line number, a
 ``yyyy-MM-dd HH:mm:ss`` load time and a decimal amount, each field possibly
 ``\\N`` for NULL. Valid lines go to the typed table; every other line goes to
 quarantine with its raw text and the reason.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.catalog.ddl import publish_folder_view
 from warehouse_kit.functions.text import split_fields
-from warehouse_kit.sources.readers import lines_of_text
+from warehouse_kit.sources.readers import number_scanned_lines, scanned_line_columns
 
 NULL_TEXT = "\\N"
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -78,15 +78,14 @@ def run_claim_ingest(
     a restart replaces its own output instead of adding to it. With
     ``tables`` (valid, quarantine) both are published under those names.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(watch_folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
-    )
+    files = reader.load(watch_folder).select(*scanned_line_columns())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_claim_lines(lines_of_text(batch, "file_name", "text")).withColumn(
+        # Files are read in splits; lines are numbered per file from split counts.
+        classified = classify_claim_lines(number_scanned_lines(batch)).withColumn(
             "batch_id", F.lit(batch_id)
         )
         classified.persist()
