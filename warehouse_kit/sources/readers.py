@@ -96,9 +96,10 @@ def scanned_line_columns() -> list[Column]:
 def number_scanned_lines(scanned: DataFrame) -> DataFrame:
     """Number the lines of a text scan within their files.
 
-    ``scanned`` must be the scan itself (``scanned_line_columns``), with no shuffle in between, so that
-    each split's lines arrive in file order from one task. Returns
-    ``file_name``, ``line_no`` (from 1) and ``line``.
+    ``scanned`` must be the text scan itself, selecting
+    ``scanned_line_columns()`` with no shuffle in between, so that each
+    split's lines arrive in file order from one task. Returns ``file_name``,
+    ``line_no`` (from 1) and ``line``.
     """
     raw = scanned.withColumn("_read", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_start").agg(
