@@ -89,6 +89,26 @@ def test_update_rewrites_only_partitions_with_matches(spark, ws):
     assert sorted(tuple(r) for r in spark.table(t).select("id", "name", "day").collect()) == want
 
 
+def test_update_on_two_partition_columns_with_null_values(spark, ws):
+    t = ws.table("two_keys")
+    rows = [(i, "old" if i % 7 == 0 else "keep", i % 3, None if i % 4 == 0 else f"r{i % 4}") for i in range(84)]
+    df = spark.createDataFrame(rows, "id INT, v STRING, a INT, b STRING")
+    append_partitioned(df, t, ["a", "b"])
+
+    def files():
+        got = spark.table(t).select("a", "b", F.col("_metadata.file_path").alias("f")).distinct().collect()
+        return {(r.a, r.b, r.f) for r in got}
+
+    before = files()
+    rewritten = update_rows(spark, t, (F.col("v") == "old") & (F.col("a") == 0), {"v": F.lit("new")}, ws.table("two_keys_work"))
+    touched = {(a, b) for i, v, a, b in rows if v == "old" and a == 0}
+    assert rewritten == sum(1 for r in rows if (r[2], r[3]) in touched)
+    after = files()
+    assert {x for x in before if x[:2] not in touched} == {x for x in after if x[:2] not in touched}
+    want = sorted((i, "new" if v == "old" and a == 0 else v, a, b) for i, v, a, b in rows)
+    assert sorted(tuple(r) for r in spark.table(t).select("id", "v", "a", "b").collect()) == want
+
+
 def test_staged_refresh_failure_leaves_target(spark, ws):
     t = ws.table("target")
     spark.range(5).write.saveAsTable(t)
