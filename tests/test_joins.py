@@ -86,3 +86,21 @@ def test_size_check_bounds_rows_and_bytes(spark):
     assert fits(wide, 50) and not fits(wide, 49)
     assert not fits(wide, 50, max_bytes=40_000) and fits(wide, 50, max_bytes=60_000)
     assert fits(spark.range(0), 0)
+
+
+def test_fanout_left_join_equals_plain_left_join(spark):
+    from collections import Counter
+
+    from warehouse_kit.operators.joins import fanout_left_join
+
+    left = spark.createDataFrame(
+        [("HOT", "a"), ("HOT", "b"), ("HOT", "b"), ("cold", "c"), ("none", "d"), (None, "e")], "k STRING, l STRING"
+    )
+    right_rows = [("HOT", i % 40) for i in range(300)] + [("cold", 1), ("cold", 1), (None, 9), ("orphan", 3)]
+    right = spark.createDataFrame(right_rows, "k STRING, r INT")
+    plain = Counter(tuple(r) for r in left.join(right, "k", "left").collect())
+    for max_keys in (10, 0):
+        got = fanout_left_join(left, right, "k", threshold=50, n=7, max_keys=max_keys)
+        assert got.columns == ["k", "l", "r"]
+        assert Counter(tuple(r) for r in got.collect()) == plain
+    assert sum(plain.values()) == 3 * 300 + 2 + 1 + 1

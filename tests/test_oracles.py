@@ -86,3 +86,8 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_project_tasks_with_hot_projects_spread(spark, sf001):
+    # A low threshold makes every project with 5 or more side rows take the spread path.
+    assert_same(projects.project_tasks(spark, sf001, hot_rows=5, spread=4), sf001, projects.PROJECT_TASKS_SQL)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
+from warehouse_kit.operators.sizing import DEFAULT_BROADCAST_ROWS, fits, quote_name
 
 
 def _cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -143,6 +143,46 @@ def skew_join(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def fanout_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    threshold: int = 100_000,
+    n: int = 64,
+    max_keys: int = 10_000,
+) -> DataFrame:
+    """Left join where a few keys have very many ``right`` rows (one-to-many fan-out).
+
+    Keys with at least ``threshold`` right rows are hot. Their right rows are
+    spread over ``n`` salts by a hash of the row, and their left rows are
+    copied once per salt; each left row then meets every right row of its key
+    exactly once, in ``n`` tasks instead of one. Every hot left row has
+    matches, so that part is an inner join. Other keys (and NULL keys) take a
+    plain left join. The rows equal the plain left join; columns come as in
+    ``left.join(right, key, "left")``. Up to ``max_keys`` hot keys are
+    listed; beyond that the hot set stays distributed (semi and anti joins).
+    """
+    heavy = heavy_keys(right, key, threshold, max_keys)
+    if heavy == []:
+        return left.join(right, key, "left")
+    if heavy is None:
+        hot_set = right.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold).select(key)
+        hot_left = left.join(hot_set, key, "left_semi")
+        cold_left = left.join(hot_set, key, "left_anti")
+        hot_right = right.join(hot_set, key, "left_semi")
+        cold_right = right.join(hot_set, key, "left_anti")
+    else:
+        is_hot = F.coalesce(F.col(key).isin(heavy), F.lit(False))
+        hot_left, cold_left = left.where(is_hot), left.where(~is_hot)
+        hot_right, cold_right = right.where(is_hot), right.where(~is_hot)
+    salt = F.pmod(F.xxhash64(*[F.col(quote_name(c)) for c in right.columns]), F.lit(n)).cast("int")
+    spread = hot_right.withColumn("_salt", salt)
+    copied = hot_left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    hot = copied.join(spread, [key, "_salt"], "inner").drop("_salt")
+    cold = cold_left.join(cold_right, key, "left")
+    return cold.unionByName(hot)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.catalog.ddl import create_external_table, set_properties
 from warehouse_kit.catalog.rewrite import make_managed, staged_refresh
-from warehouse_kit.operators.joins import broadcast_join, left_join_chain
+from warehouse_kit.operators.joins import broadcast_join, fanout_left_join, left_join_chain
 from warehouse_kit.sources.readers import source_table
 from warehouse_kit.workspace import new_workspace
 
@@ -25,18 +25,22 @@ def project_surrogate_key(col: str = "project_id"):
     return F.when(F.col(col).rlike(r"^PRJ[0-9]+$"), F.substring(F.col(col), 4, 1_000_000).try_cast("bigint"))
 
 
-def project_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_tasks(spark: SparkSession, data_dir: str, hot_rows: int = 100_000, spread: int = 64) -> DataFrame:
     """Every project with its customers and resources through two left joins.
 
-    Both joins key on project_id, so the project rows are shuffled once and
-    the second join reuses that partitioning.
+    A project gets one row per (customer, resource) pair of its own. A
+    project with ``hot_rows`` or more customer or resource rows (such as a
+    house project) has its side rows spread over ``spread`` tasks and its
+    left rows copied to each (``fanout_left_join``), so its pairs are made by
+    many tasks, not one.
     """
     projects = source_table(spark, data_dir, "projects").select("project_id", "project_name", "project_status")
     customers = source_table(spark, data_dir, "project_customers").select("project_id", "customer_id", "customer_name")
     resources = source_table(spark, data_dir, "project_resources").select(
         "project_id", "resource_empno", "resource_role", "alloc_hours"
     )
-    joined = left_join_chain(projects, [customers, resources], "project_id")
+    with_customers = fanout_left_join(projects, customers, "project_id", hot_rows, spread)
+    joined = fanout_left_join(with_customers, resources, "project_id", hot_rows, spread)
     return joined.select(project_surrogate_key().alias("sk_as_project_id"), *TASK_COLUMNS[1:])
 
 
