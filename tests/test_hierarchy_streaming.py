@@ -97,3 +97,21 @@ def test_landing_ingest_quarantines_bad_lines_once(spark):
     bad = sorted((r.file_name, r.line_no) for r in spark.read.parquet(ws.folder("bad")).collect())
     assert ok == [("a.dat", 1), ("a.dat", 3), ("b.dat", 3)]
     assert bad == [("a.dat", 2), ("b.dat", 1), ("b.dat", 2)]
+
+
+def test_landing_ingest_numbers_lines_of_a_file_read_in_many_splits(spark):
+    from warehouse_kit.catalog.info import session_setting
+
+    ws = new_workspace(spark, "test_ingest_splits")
+    watch = _local(ws.folder("watch"))
+    os.makedirs(watch)
+    # Made-up claim extract: every 9th line has a bad amount.
+    lines = [f"{i:012d}|1|2024-01-02 03:04:05|PAID|{'oops' if i % 9 == 0 else '1.25'}" for i in range(1, 4001)]
+    with open(os.path.join(watch, "big.dat"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "16384"):
+        run_claim_ingest(spark, ws.folder("watch"), ws.folder("ok"), ws.folder("bad"), ws.folder("ck"))
+    ok = spark.read.parquet(ws.folder("ok")).select("line_no", "claim_nbr").collect()
+    bad = sorted(r.line_no for r in spark.read.parquet(ws.folder("bad")).collect())
+    assert sorted((r.line_no, r.claim_nbr) for r in ok) == [(i, f"{i:012d}") for i in range(1, 4001) if i % 9]
+    assert bad == [i for i in range(1, 4001) if i % 9 == 0]
