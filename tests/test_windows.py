@@ -180,3 +180,13 @@ def test_nth_highest_with_a_hot_group_against_brute_force(spark):
             if len(values) >= n:
                 want |= {r[0] for r in rows if r[1] == g and r[2] == values[n - 1]}
         assert got == want
+
+
+def test_hot_group_operators_plan_no_window_over_a_whole_group(spark):
+    from warehouse_kit.operators.versions import value_changes
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")], "r STRING, t INT, v STRING")
+    for out in (value_changes(df, ["r"], ["t"], "v"), nth_highest(df, ["r"], "t", 1)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows and all("_bin" in line for line in windows)
