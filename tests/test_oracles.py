@@ -48,6 +48,7 @@ CASES = [
     (bookings.epoch_ms_to_datetime, bookings.EPOCH_MS_TO_DATETIME_SQL),
     (bookings.pacific_daily_bookings, bookings.PACIFIC_DAILY_BOOKINGS_SQL),
     (bookings.gapless_row_numbers, bookings.GAPLESS_ROW_NUMBERS_SQL),
+    (bookings.bookings_late_arrivals, bookings.BOOKINGS_LATE_ARRIVALS_SQL),
     (booking_tables.bookings_daily_partition_append, booking_tables.BOOKING_ROWS_SQL),
     (booking_tables.bookings_partition_reload, booking_tables.PARTITION_RELOAD_SQL),
     (booking_tables.partition_load_guard, booking_tables.PARTITION_LOAD_GUARD_SQL),

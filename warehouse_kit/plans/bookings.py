@@ -399,6 +399,21 @@ def bookings_late_arrivals(spark: SparkSession, data_dir: str, min_lag_days: int
     )
 
 
+BOOKINGS_LATE_ARRIVALS_SQL = """
+WITH l AS (
+  SELECT DISTINCT booking_id, created_utc, load_day FROM bookings WHERE load_day IS NOT NULL
+), g AS (
+  SELECT load_day,
+         date_diff('day', CAST(timezone('UTC', created_utc) AS DATE),
+                   CAST(try_strptime(CAST(load_day AS VARCHAR), '%Y%m%d') AS DATE)) AS lag_days
+  FROM l
+)
+SELECT load_day, COUNT(*) AS total_lines, COUNT(*) FILTER (WHERE lag_days >= 10) AS late_lines,
+       CAST(MAX(lag_days) AS INTEGER) AS max_lag_days
+FROM g GROUP BY load_day
+"""
+
+
 BOOKING_ROWS_SQL = "SELECT * FROM bookings"
 
 ARCH_DASHBOARD_SQL = """
