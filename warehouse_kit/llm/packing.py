@@ -27,7 +27,7 @@ from warehouse_kit.operators.numbering import running_before
 #: Lengths are planned in steps of so many tokens.
 UNIT = 8
 #: Bytes of text that are tokenised together.
-CHUNK = 1 << 25
+CHUNK = 1 << 23
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:

@@ -25,7 +25,7 @@ class WordEncoder:
     #: Words that are encoded in one call, parted at the tokens that end a word.
     TOGETHER = 64
     #: Words that are remembered from batch to batch; beyond, all are forgotten.
-    MOST = 600_000
+    MOST = 400_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
