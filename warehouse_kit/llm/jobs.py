@@ -14,7 +14,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: What a document is about, by what it holds; the first match counts.
 TOPICS = {
     "licence": "(?i)\\blicen[cs]ed?\\b",
-    "contact": "[\\w.+-]+@[\\w-]+\\.\\w+|\\+?\\d[\\d ()-]{7,}\\d",
+    "contact": "[\\w.+-]@[\\w-]+\\.\\w|\\d[\\d ()-]{7,}\\d",
     "numbers": "\\d{3,}",
 }
 
