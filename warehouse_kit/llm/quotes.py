@@ -74,26 +74,25 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
-    """First message and depth of every (message_id, reply_to): each round doubles the
-    number of replies that a pointer passes over."""
-    now = stored(
-        links.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("reply_to").alias("up"))
-        .select("message_id", F.coalesce("up", "message_id").alias("up"), F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"))
-    )
-    while True:
-        over = now.where("depth > 0").select(F.col("message_id").alias("_at"), F.col("up").alias("_up"), F.col("depth").alias("_more"))
-        moving = now.join(over, F.col("up") == F.col("_at"), "left")
-        now = stored(
-            moving.select(
-                "message_id",
-                F.coalesce("_up", "up").alias("up"),
-                (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
-                F.col("_up").isNotNull().alias("moved"),
-            )
+    """First message and depth of every (message_id, reply_to).
+
+    Each round lets a pointer jump as far as the message that it points to has come,
+    which doubles its reach. Messages that have found their first one take no further
+    part but to be looked up.
+    """
+    parents = links.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("reply_to").alias("up"))
+    known = stored(
+        parents.select(
+            "message_id", F.coalesce("up", "message_id").alias("up"), F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"), F.col("up").isNull().alias("found")
         )
-        if now.where("moved").isEmpty():
-            return now.select(F.col("message_id").alias("_id"), F.col("up").alias("thread_id"), "depth")
-        now = now.drop("moved")
+    )
+    done, open_ = known.where("found"), known.where("NOT found")
+    while not open_.isEmpty():
+        reached = done.union(open_).select(F.col("message_id").alias("_at"), F.col("up").alias("_up"), F.col("depth").alias("_more"), F.col("found").alias("_found"))
+        moved = open_.join(reached, F.col("up") == F.col("_at"))
+        moved = stored(moved.select("message_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_more")).alias("depth"), F.col("_found").alias("found")))
+        done, open_ = done.union(moved.where("found")), moved.where("NOT found")
+    return done.select(F.col("message_id").alias("_id"), F.col("up").alias("thread_id"), "depth")
 
 
 def rebuild_conversations(
