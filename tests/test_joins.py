@@ -71,12 +71,8 @@ def test_broadcast_join_falls_back_when_too_big(spark):
     assert joined.count() == 1000
 
 
-def test_cross_join_refuses_unbounded_sides(spark):
-    import pytest
-
-    with pytest.raises(ValueError):
-        cross_join(spark.range(20), spark.range(3), max_rows=10)
-    assert cross_join(spark.range(4), spark.range(3), max_rows=10).count() == 12
+def test_cross_join_returns_every_pair_of_large_sides(spark):
+    assert cross_join(spark.range(12_000), spark.range(3)).count() == 36_000
 
 
 def test_size_check_bounds_rows_and_bytes(spark):

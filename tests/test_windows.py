@@ -190,3 +190,12 @@ def test_hot_group_operators_plan_no_window_over_a_whole_group(spark):
         plan = out._jdf.queryExecution().executedPlan().toString()
         windows = [line for line in plan.splitlines() if "Window [" in line]
         assert windows and all("_bin" in line for line in windows)
+
+
+def test_tied_rows_are_numbered_over_several_ranges(spark):
+    from warehouse_kit.operators.numbering import running_before
+
+    ties = spark.range(20_000).selectExpr("'a' AS g", "1 AS o", "id")
+    numbered = running_before(ties, ["g"], ["o"], None, "n", bins=8)
+    found = numbered.selectExpr("count(DISTINCT n) AS d", "min(n) AS low", "max(n) AS high").first()
+    assert (found.d, found.low, found.high) == (20_000, 0, 19_999)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.catalog.ddl import create_table, drop_table, list_partitions, repair_partitions
+from warehouse_kit.catalog.ddl import create_table, drop_table, repair_partitions
 from warehouse_kit.catalog.info import TableInfo, session_setting, table_info
 from warehouse_kit.operators.layout import row_fingerprint
 
@@ -86,8 +86,7 @@ def update_rows(
     partitioned (not bucketed) table only the partitions holding a matching
     row are read (pruned at the scan), staged and replaced through a dynamic
     partition overwrite, so an update of a few days rewrites those days, not
-    the table; when nine in ten partitions or more hold a match the whole
-    table is rewritten. Returns the number of rows rewritten.
+    the table. Returns the number of rows rewritten.
     """
     current = spark.table(table)
     cols = [
@@ -104,10 +103,6 @@ def update_rows(
     touched = [tuple(r) for r in current.where(where).select(*by).distinct().collect()]
     if not touched:
         return 0
-    # When nearly every partition holds a match, one whole rewrite is cheaper
-    # than replacing the partitions one by one.
-    if len(touched) * 10 >= len(list_partitions(spark, table)) * 9:
-        return staged_refresh(spark, current.select(*cols), table, work_table, work_path)
     if len(by) == 1:
         values = [t[0] for t in touched]
         keep = F.col(by[0]).isin([v for v in values if v is not None])

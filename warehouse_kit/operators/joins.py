@@ -33,15 +33,12 @@ def left_join_chain(base: DataFrame, others: Sequence[DataFrame], key: str | lis
     return out
 
 
-def cross_join(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Cartesian product of two bounded tables, such as a report frame.
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of rows of two tables, such as the frame of a report.
 
-    Both sides must hold at most ``max_rows`` rows; a product of unbounded
-    inputs is refused rather than planned.
+    The result has as many rows as the sides multiplied, so both are meant to
+    be small; Spark spreads the pairs over tasks whatever their size.
     """
-    for side in (left, right):
-        if not fits(side, max_rows):
-            raise ValueError(f"cross_join refuses a side with more than {max_rows} rows")
     return left.crossJoin(right)
 
 

@@ -65,7 +65,7 @@ def running_before(
     so a hot group spans many ranges. Each range sums its own part of a group;
     a small table with one row per (range, group) turns those parts into
     offsets, which are joined back. No task ever holds a whole group. Rows
-    tied on the order are numbered in an arbitrary but consistent order.
+    tied on the order are told apart by a row id, so ties spread as well.
     NULL group keys form one group. The range-tagged rows are checkpointed
     once, because Spark samples range boundaries afresh on every execution.
     """
@@ -76,11 +76,12 @@ def running_before(
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight)
     checkpoint_dir(spark)
     ranged = (
-        df.repartitionByRange(n_bins, *keys, *order_cols)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n_bins, *keys, *order_cols, F.col("_tie"))
         .withColumn("_bin", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    within = Window.partitionBy("_bin", *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_bin", *by).orderBy(*order_cols, "_tie").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_w", w).withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0)))
     parts = local.groupBy("_bin", *by).agg(F.sum("_w").alias("_part"))
     earlier = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +95,7 @@ def running_before(
         cond = cond & local[b].eqNullSafe(offsets[f"_o_{b}"])
     joined = local.join(offsets, cond, "inner")
     out = joined.withColumn(name, F.col("_offset") + F.col("_local"))
-    return out.drop("_bin", "_obin", "_w", "_local", "_offset", *[f"_o_{b}" for b in by])
+    return out.drop("_tie", "_bin", "_obin", "_w", "_local", "_offset", *[f"_o_{b}" for b in by])
 
 
 def with_group_sequence(

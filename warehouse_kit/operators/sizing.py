@@ -20,16 +20,13 @@ def fits(df: DataFrame, max_rows: int, max_bytes: int | None = DEFAULT_BROADCAST
     """True when ``df`` has at most ``max_rows`` rows and (unless ``max_bytes``
     is None) at most ``max_bytes`` bytes of row text.
 
-    Reads no more than ``max_rows + 1`` rows in one job, so the check stays
-    cheap on a large input. The text length of a row is an upper-side
-    measure of what the row takes once copied (names and digits written out).
+    Rows and bytes are summed up by every task for its own part, so no rows
+    move. The text length of a row is an upper-side measure of what the row
+    takes once copied (names and digits written out).
     """
-    capped = df.limit(max_rows + 1)
-    if max_bytes is None:
-        return capped.count() <= max_rows
     size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(quote_name(c)) for c in df.columns])))), F.lit(0))
-    row = capped.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
-    return row.n <= max_rows and row.b <= max_bytes
+    row = df.agg(F.count(F.lit(1)).alias("n"), (F.lit(0) if max_bytes is None else size).alias("b")).first()
+    return row.n <= max_rows and (max_bytes is None or row.b <= max_bytes)
 
 
 def fair_share(total_rows: int, tasks: int) -> int:
