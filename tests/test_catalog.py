@@ -6,10 +6,26 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from warehouse_kit.catalog.ddl import create_table, drop_partitions, list_partitions, repair_partitions, table_ddl
+from warehouse_kit.catalog.ddl import (
+    create_external_table,
+    create_table,
+    drop_partitions,
+    list_partitions,
+    repair_partitions,
+    set_location,
+    table_ddl,
+)
 from warehouse_kit.catalog.delimited import create_delimited_table, read_delimited_table, set_null_format
-from warehouse_kit.catalog.info import table_info
-from warehouse_kit.catalog.rewrite import change_column, rename_column, replace_columns, staged_refresh, update_rows
+from warehouse_kit.catalog.info import session_setting, table_info
+from warehouse_kit.catalog.rewrite import (
+    change_column,
+    make_managed,
+    move_table,
+    rename_column,
+    replace_columns,
+    staged_refresh,
+    update_rows,
+)
 from warehouse_kit.operators.layout import compact_partitions, copy_dataset, file_inventory
 from warehouse_kit.sinks.exports import ExportRefused, export_delimited
 from warehouse_kit.sinks.writes import (
@@ -239,3 +255,111 @@ def test_row_fingerprint_sees_moved_nulls_lost_and_extra_rows(spark):
     ):
         assert row_fingerprint(spark.createDataFrame(changed, schema)) != fp
     assert row_fingerprint(spark.createDataFrame([], schema))[0] == 0
+
+
+def test_refresh_that_fails_late_keeps_the_old_rows(spark, ws, monkeypatch):
+    from warehouse_kit.catalog import rewrite
+
+    t = ws.table("own")
+    spark.range(5).write.saveAsTable(t)
+    spark.sql(f"COMMENT ON TABLE {t} IS 'five rows'")
+    real = rewrite.rename_table
+
+    def fail_on_copy(spark, table, new_name):
+        if "__new_" in table:
+            raise OSError("stopped")
+        real(spark, table, new_name)
+
+    monkeypatch.setattr(rewrite, "rename_table", fail_on_copy)
+    with pytest.raises(OSError):
+        staged_refresh(spark, spark.table(t).where("id < 3"), t, ws.table("own_work"))
+    assert spark.table(t).count() == 5
+    monkeypatch.undo()
+    staged_refresh(spark, spark.table(t).where("id < 3"), t, ws.table("own_work"))
+    assert sorted(r.id for r in spark.table(t).collect()) == [0, 1, 2]
+    assert table_info(spark, t).comment == "five rows"
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {ws.database}").collect()] == ["own"]
+
+
+def test_refresh_stopped_in_the_overwrite_is_finished_from_its_work_table(spark, ws, monkeypatch):
+    from warehouse_kit.sinks import writes
+
+    t = ws.table("outside")
+    spark.range(6).write.option("path", ws.folder("outside")).saveAsTable(t)
+    real = writes.insert_overwrite
+
+    def stop_half_way(df, table):
+        real(df.where("id < 1"), table)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(writes, "insert_overwrite", stop_half_way)
+    with pytest.raises(OSError):
+        staged_refresh(spark, spark.table(t).where("id < 4"), t, ws.table("outside_work"))
+    monkeypatch.undo()
+    assert spark.table(t).count() == 1
+    try:
+        staged_refresh(spark, spark.table(t).where("id < 4"), t, ws.table("outside_work"))
+    except Exception:  # planned on files that the finished refresh replaced
+        staged_refresh(spark, spark.table(t).where("id < 4"), t, ws.table("outside_work"))
+    assert sorted(r.id for r in spark.table(t).collect()) == [0, 1, 2, 3]
+
+
+def test_changes_keep_comment_and_properties(spark, ws):
+    t = ws.table("noted")
+    create_table(spark, t, "id INT, day INT", comment="kept", properties={"team": "sales"}, partition_by=["day"])
+    spark.createDataFrame([(1, 1), (2, None)], "id INT, day INT").write.insertInto(t)
+    rename_column(spark, t, "id", "number", ws.table("w"))
+    info = table_info(spark, t)
+    assert info.comment == "kept" and info.properties["team"] == "sales" and info.partition_by == ["day"]
+    assert sorted(r.number for r in spark.table(t).collect()) == [1, 2]
+
+
+def test_moved_tables_read_the_same(spark, ws):
+    other = new_workspace(spark, "moved")
+    piped = ws.table("piped")
+    rows = [("a b", 1), (None, 2)]
+    df = spark.createDataFrame(rows, "name STRING, n INT")
+    df.write.format("csv").options(sep="|", header=True).option("path", ws.folder("piped")).saveAsTable(piped)
+    moved = move_table(spark, piped, other.database)
+    assert sorted(map(str, spark.table(moved).collect())) == sorted(map(str, df.collect()))
+    days = ws.table("days")
+    create_table(spark, days, "id INT, day STRING", partition_by=["day"], comment="by day")
+    spark.createDataFrame([(1, "007"), (2, "a b:c"), (3, None)], "id INT, day STRING").write.insertInto(days)
+    moved = move_table(spark, days, other.database)
+    assert sorted((r.id, r.day) for r in spark.table(moved).collect()) == [(1, "007"), (2, "a b:c"), (3, None)]
+    assert table_info(spark, moved).comment == "by day" and not spark.catalog.tableExists(days)
+
+
+@pytest.mark.parametrize("by", [[], ["day"]])
+def test_external_table_becomes_managed(spark, ws, by):
+    t = ws.table("outside")
+    rows = [(1, "007"), (2, "a b:c"), (3, None)]
+    spark.createDataFrame(rows, "id INT, day STRING").write.partitionBy(*by).option("path", ws.folder("files")).saveAsTable(t)
+    assert make_managed(spark, t) == 3
+    assert not table_info(spark, t).is_external and table_info(spark, t).partition_by == by
+    assert sorted((r.id, r.day) for r in spark.table(t).collect()) == rows
+
+
+def test_text_partitions_survive_repair_relocation_and_copy(spark, ws):
+    rows = [(1, "007"), (2, "a b:c"), (3, "1+1=2%"), (4, None)]
+    df = spark.createDataFrame(rows, "id INT, day STRING")
+    df.write.partitionBy("day").parquet(ws.folder("first"))
+    df.where("id = 2").write.partitionBy("day").parquet(ws.folder("first") + "/tmp_copy")
+    t = ws.table("days")
+    create_external_table(spark, t, df.schema, ws.folder("first"), partition_by=["day"])
+    assert sorted((r.id, r.day) for r in spark.table(t).collect()) == rows
+    df.where("id = 2").write.partitionBy("day").parquet(ws.folder("second"))
+    set_location(spark, t, ws.folder("second"))
+    assert [(r.id, r.day) for r in spark.table(t).collect()] == [(2, "a b:c")]
+    copy = copy_dataset(df.where("id < 2"), ws.folder("copy"), ["day"])
+    assert [(r.id, r.day) for r in copy.collect()] == [(1, "007")]
+
+
+def test_compaction_of_files_read_in_many_splits(spark, ws):
+    path = ws.folder("groups")
+    df = spark.range(60_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("x"), F.lit(1).alias("day"))
+    df.repartition(6).write.option("parquet.block.size", 100_000).partitionBy("day").parquet(path)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "200000"):
+        compact_partitions(spark, path, "day", ws.folder("staging"), target_bytes=2_000_000)
+    after = file_inventory(spark.read.parquet(path), ["day"]).first()
+    assert after.row_count == 60_000 and after.file_count <= 4

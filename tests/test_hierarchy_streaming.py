@@ -4,10 +4,12 @@ small landed batches, including a restart."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from warehouse_kit.operators.hierarchy import resolve_levels
-from warehouse_kit.operators.versions import latest_versions
+from warehouse_kit.operators import versions
+from warehouse_kit.operators.versions import latest_versions, merge_latest_into
 from warehouse_kit.streaming.arch_totals import run_arch_totals
 from warehouse_kit.streaming.claim_state import run_claim_state
 from warehouse_kit.streaming.landing_ingest import run_claim_ingest
@@ -81,6 +83,26 @@ def test_claim_state_stream_equals_batch_latest(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_merge_stopped_while_replacing_buckets_loses_nothing(spark, monkeypatch):
+    ws = new_workspace(spark, "test_stopped_merge")
+    target, staging = _local(ws.folder("state")), ws.folder("stage")
+    old = spark.range(40).select("id", F.lit(1).alias("version"))
+    new = spark.range(20).select("id", F.lit(2).alias("version"))
+    merge_latest_into(spark, old, target, staging, ["id"], "version", 4)
+
+    def stop_between_delete_and_rename(*args):
+        os.rename(f"{target}/record_bucket=1", ws.folder("lost").removeprefix("file:"))
+        raise OSError("stopped")
+
+    monkeypatch.setattr(versions, "_replace_buckets", stop_between_delete_and_rename)
+    with pytest.raises(OSError):
+        merge_latest_into(spark, new, target, staging, ["id"], "version", 4)
+    monkeypatch.undo()
+    merge_latest_into(spark, new, target, staging, ["id"], "version", 4)
+    got = sorted((r.id, r.version) for r in spark.read.parquet(target).collect())
+    assert got == [(i, 2 if i < 20 else 1) for i in range(40)]
+
+
 def test_landing_ingest_quarantines_bad_lines_once(spark):
     ws = new_workspace(spark, "test_ingest")
     watch = _local(ws.folder("watch"))

@@ -58,6 +58,16 @@ def test_csv_readers_keep_text_exactly(spark, ws):
     assert inferred.count() == 3
 
 
+def test_csv_readers_keep_blank_lines(spark, ws):
+    folder = _local(ws.folder("blank_keys"))
+    _write_text(folder, "k.out", "T1,1\n\nT2, 2 \n")
+    rows = read_csv_typed(spark, folder, "t STRING, k STRING").collect()
+    assert [tuple(r) for r in rows] == [("T1", "1"), (None, None), ("T2", " 2 ")]
+    counts = _local(ws.folder("blank_counts"))
+    _write_text(counts, "a.csv", "name,n\nx,5\n\n")
+    assert sorted(map(str, read_csv_inferred(spark, counts).collect())) == ["Row(name='x', n=5)", "Row(name=None, n=None)"]
+
+
 def test_numbered_lines_of_whole_files(spark, ws):
     folder = _local(ws.folder("tree"))
     _write_text(os.path.join(folder, "a", "b"), "f1.txt", "one\n\nthree\n")

@@ -5,11 +5,13 @@ Identifiers are quoted and values bound, never pasted into SQL text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from warehouse_kit.workspace import quote_ident, quote_table, sql_string
 
@@ -25,10 +27,6 @@ def create_database(spark: SparkSession, name: str, comment: str | None = None,
     spark.sql(sql)
 
 
-def use_database(spark: SparkSession, name: str) -> None:
-    spark.catalog.setCurrentDatabase(name)
-
-
 def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:
     """Drop a database; refused when it still holds tables unless ``cascade``."""
     spark.sql(f"DROP DATABASE IF EXISTS {quote_ident(name)}{' CASCADE' if cascade else ''}")
@@ -131,13 +129,13 @@ def drop_partitions(spark: SparkSession, table: str, specs: Sequence[Mapping[str
 
 
 def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
-    """Registered partitions as column-to-text maps (NULL for the default partition)."""
+    """Registered partitions as column-to-text maps (None for the default partition)."""
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {quote_table(table)}").collect():
         spec = {}
         for part in row[0].split("/"):
             k, v = part.split("=", 1)
-            spec[k] = None if v == DEFAULT_PARTITION else v
+            spec[k] = None if v == DEFAULT_PARTITION else unquote(v)
         out.append(spec)
     return out
 
@@ -156,8 +154,9 @@ def repair_partitions(spark: SparkSession, table: str) -> None:
 
 
 def _add_listed_partitions(spark: SparkSession, table: str) -> None:
-    """Register the valid ``column=value`` folders found by listing the table's files.
+    """Register the valid ``column=value`` folders right below the table's own folder.
 
+    Folder names hold special characters as ``%XX``; values are decoded first.
     Only the distinct partition folders (bounded by the partition count)
     reach the driver.
     """
@@ -166,18 +165,24 @@ def _add_listed_partitions(spark: SparkSession, table: str) -> None:
     info = table_info(spark, table)
     types = {f.name: f.dataType for f in spark.table(table).schema.fields}
     root = info.location.rstrip("/")
-    pattern = "/".join(f"{c}=([^/]+)" for c in info.partition_by)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
-    dirs = files.select(
-        *[F.regexp_extract("path", "^.*?/" + pattern + "/[^/]+$", i + 1).alias(c) for i, c in enumerate(info.partition_by)]
-    ).distinct()
+    # The path without scheme and host, from the table's folder on.
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    below = F.substring(F.regexp_replace("path", scheme, ""), len(re.sub(scheme, "", root)) + 2, 1 << 20)
+    pattern = "^" + "/".join(f"\\Q{c}\\E=([^/]+)" for c in info.partition_by) + "/[^/]+$"
+
+    def value(i: int) -> Column:
+        raw = F.regexp_extract(below, pattern, i)
+        return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+
+    dirs = files.select(*[value(i + 1).alias(c) for i, c in enumerate(info.partition_by)]).distinct()
     valid = None
     for c in info.partition_by:
         raw = F.col(c)
         check = (raw != F.lit("")) & ((raw == F.lit(DEFAULT_PARTITION)) | raw.try_cast(types[c]).isNotNull())
         valid = check if valid is None else valid & check
     specs = [
-        {c: (None if row[c] == DEFAULT_PARTITION else _typed_value(row[c], types[c])) for c in info.partition_by}
+        {c: _typed_value(None if row[c] == DEFAULT_PARTITION else row[c], types[c]) for c in info.partition_by}
         for row in dirs.where(valid).collect()
     ]
     if specs:
@@ -186,11 +191,9 @@ def _add_listed_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _typed_value(text: str, dtype):
-    name = dtype.simpleString()
-    if name in ("int", "bigint", "smallint", "tinyint"):
-        return int(text)
-    return text
+def _typed_value(text: str | None, dtype: DataType) -> int | str | None:
+    """A partition value as its column's type asks: ``007`` is a number only in a number column."""
+    return int(text) if text is not None and isinstance(dtype, IntegralType) else text
 
 
 def set_location(spark: SparkSession, table: str, path: str) -> None:
@@ -205,22 +208,14 @@ def set_location(spark: SparkSession, table: str, path: str) -> None:
     if info.partition_by:
         old = list_partitions(spark, table)
         if old:
-            drop_partitions(spark, table, [{k: _typed(v) for k, v in s.items()} for s in old])
+            types = {f.name: f.dataType for f in spark.table(table).schema.fields}
+            drop_partitions(spark, table, [{k: _typed_value(v, types[k]) for k, v in s.items()} for s in old])
     spark.sql(f"ALTER TABLE {quote_table(table)} SET LOCATION {sql_string(path)}")
     if info.partition_by:
         repair_partitions(spark, table)
     spark.catalog.refreshTable(table)
 
 
-def _typed(v: str | None):
-    if v is None:
-        return None
-    try:
-        return int(v)
-    except ValueError:
-        return v
-
-
 def set_properties(spark: SparkSession, table: str, props: Mapping[str, str]) -> None:
     items = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ({items})")
@@ -260,13 +255,13 @@ def describe_table(spark: SparkSession, table: str, partition: Mapping[str, obje
 def table_ddl(spark: SparkSession, table: str, as_name: str | None = None) -> str:
     """The statement that recreates ``table``: columns, format, partitions, buckets.
 
-    With ``as_name`` the statement creates that (unqualified) name instead, so
-    it can run in another database.
+    With ``as_name`` the statement creates that name instead; an unqualified one
+    lets it run in another database.
     """
     stmt = spark.sql(f"SHOW CREATE TABLE {quote_table(table)}").collect()[0][0]
     if as_name is not None:
         head, rest = stmt.split("(", 1)
-        stmt = f"CREATE TABLE {quote_ident(as_name)} (" + rest
+        stmt = f"CREATE TABLE {quote_table(as_name)} (" + rest
     return stmt
 
 

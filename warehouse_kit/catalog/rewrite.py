@@ -3,19 +3,30 @@
 Every rewrite first writes the new content to a work table and counts it; the
 target is touched only after that succeeded, so a failed change (a bad cast,
 a missing column) leaves the target as it was. The target keeps its format,
-location, partitioning and bucketing.
+location, partitioning, bucketing, comment and properties.
+
+A catalog-owned table without partitions is then replaced by renaming a finished
+copy, so it holds either all old or all new rows. External and partitioned tables
+are overwritten in place; if that fails, the work table still has every row.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.catalog.ddl import create_table, drop_table, repair_partitions
+from warehouse_kit.catalog.ddl import drop_table, rename_table, repair_partitions, set_properties, table_ddl
 from warehouse_kit.catalog.info import TableInfo, session_setting, table_info
 from warehouse_kit.operators.layout import row_fingerprint
+from warehouse_kit.workspace import quote_table, sql_string
+
+#: Property of a work table: which target it is being copied to, if any.
+STATE = "refresh.state"
+#: Properties that the catalog sets itself.
+CATALOG_PROPERTIES = {"comment", "owner", "transient_lastDdlTime", "numFiles", "numRows", "rawDataSize", "totalSize", "EXTERNAL"}
 
 
 def _writer(df: DataFrame, info: TableInfo, fmt: str | None = None):
@@ -40,6 +51,40 @@ def write_work_table(df: DataFrame, work_table: str, path: str | None = None, fm
     return spark.table(work_table).count()
 
 
+def _replacing(target: str) -> str:
+    return f"replacing {target}"
+
+
+def _keep_description(spark: SparkSession, table: str, info: TableInfo) -> None:
+    """Give ``table`` the comment and the user's properties of a former definition."""
+    if info.comment:
+        spark.sql(f"COMMENT ON TABLE {quote_table(table)} IS {sql_string(info.comment)}")
+    own = {k: v for k, v in info.properties.items() if k not in CATALOG_PROPERTIES and not k.startswith("spark.sql.")}
+    if own:
+        set_properties(spark, table, own)
+
+
+def _put_in_place(spark: SparkSession, table: str, write_copy: Callable[[str], None], expected: int) -> None:
+    """Replace a catalog-owned table by the copy that ``write_copy`` makes under a given name."""
+    token = uuid.uuid4().hex[:10]
+    copy, former = f"{table}__new_{token}", f"{table}__old_{token}"
+    try:
+        write_copy(copy)
+        written = spark.table(copy).count()
+        if written != expected:
+            raise RuntimeError(f"{written} of {expected} rows written for {table}; the table is unchanged")
+        rename_table(spark, table, former)
+        try:
+            rename_table(spark, copy, table)
+        except Exception:
+            rename_table(spark, former, table)
+            raise
+    except Exception:
+        drop_table(spark, copy)
+        raise
+    drop_table(spark, former)
+
+
 def staged_refresh(
     spark: SparkSession,
     df: DataFrame,
@@ -56,24 +101,47 @@ def staged_refresh(
     (format, location, partitioning, bucketing, comment) is kept and all of
     its partitions are replaced; otherwise it is created, at ``target_path``
     when given. Returns the number of rows written.
+
+    If an earlier refresh stopped while it overwrote the target, its work table is
+    put in place first, before anything replaces that table. A ``df`` planned on the
+    half-written target may then fail to find its files; run it again.
     """
+    from warehouse_kit.sinks.writes import insert_overwrite
+
+    exists = spark.catalog.tableExists(target)
+    if exists and spark.catalog.tableExists(work_table):
+        if table_info(spark, work_table).properties.get(STATE) == _replacing(target):
+            insert_overwrite(spark.table(work_table), target)
+            set_properties(spark, work_table, {STATE: "done"})
+            spark.catalog.refreshTable(target)
     expected = write_work_table(df, work_table, work_path)
     staged = spark.table(work_table)
-    if spark.catalog.tableExists(target):
-        from warehouse_kit.sinks.writes import spread_by_key
-
-        order = spark.table(target).columns
-        laid_out = spread_by_key(staged.select(*order), table_info(spark, target).partition_by)
-        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            laid_out.write.insertInto(target, overwrite=True)
-    else:
+    info = table_info(spark, target) if exists else None
+    if info is None:
         w = staged.write.mode("overwrite").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
         if target_path:
             w = w.option("path", target_path)
         w.saveAsTable(target)
+    elif info.is_external or info.partition_by:
+        set_properties(spark, work_table, {STATE: _replacing(target)})
+        insert_overwrite(staged, target)
+        set_properties(spark, work_table, {STATE: "done"})
+    else:
+        columns = spark.table(target).columns
+
+        def write_copy(name: str) -> None:
+            spark.sql(table_ddl(spark, target, as_name=name))
+            staged.select(*columns).write.insertInto(name)
+
+        _put_in_place(spark, target, write_copy, expected)
     spark.catalog.refreshTable(target)
+    written = spark.table(target).count()
+    if written != expected:
+        raise RuntimeError(f"{target} holds {written} of {expected} rows; all are in {work_table}")
+    if not work_path:
+        drop_table(spark, work_table)
     return expected
 
 
@@ -119,6 +187,8 @@ def update_rows(
         affected = current.join(F.broadcast(chosen), cond, "left_semi")
     expected = write_work_table(affected.select(*cols), work_table, work_path)
     overwrite_partitions(spark.table(work_table), table, by)
+    if not work_path:
+        drop_table(spark, work_table)
     return expected
 
 
@@ -131,23 +201,25 @@ def rewrite_table(
 ) -> int:
     """Recreate ``table`` with the result of ``transform`` and a possibly new schema.
 
-    Format, location, managed or external type, partitioning and bucketing
-    are kept. Fails without touching the table if ``transform`` fails.
+    Format, location, managed or external type, partitioning, bucketing, comment
+    and properties are kept. Fails without touching the table if ``transform`` fails.
     """
     info = table_info(spark, table)
     new_df = transform(spark.table(table))
     new_df.schema  # resolve names now: a missing column fails before any write
     expected = write_work_table(new_df, work_table, work_path)
     staged = spark.table(work_table)
-    if info.partition_by and not info.bucket_by:
+    if info.is_external or info.partition_by:
         from warehouse_kit.sinks.writes import spread_by_key
 
-        staged = spread_by_key(staged, info.partition_by)
-    w = _writer(staged, info).mode("overwrite")
-    if info.is_external and info.location:
-        w = w.option("path", info.location)
-    w.saveAsTable(table)
+        w = _writer(staged if info.bucket_by else spread_by_key(staged, info.partition_by), info).mode("overwrite")
+        if info.is_external and info.location:
+            w = w.option("path", info.location)
+        w.saveAsTable(table)
+    else:
+        _put_in_place(spark, table, lambda name: _writer(staged, info).saveAsTable(name), expected)
     spark.catalog.refreshTable(table)
+    _keep_description(spark, table, info)
     drop_table(spark, work_table)
     return expected
 
@@ -188,55 +260,58 @@ def replace_columns(spark: SparkSession, table: str, keep: Sequence[str], work_t
     return rewrite_table(spark, table, lambda df: df.select(*keep), work_table, work_path)
 
 
-def make_managed(spark: SparkSession, table: str, work_table: str) -> int:
+def make_managed(spark: SparkSession, table: str) -> int:
     """Turn an external table into a managed one under the same name.
 
-    The rows are copied into catalog-owned storage and counted; then the
-    external definition is dropped (its files stay) and the copy takes the name.
+    The external definition steps aside under another name while its rows are
+    copied into catalog-owned storage and counted. It is dropped (its files stay)
+    after that; if the copy fails, it takes its name back.
     """
+    from warehouse_kit.sinks.writes import spread_by_key
+
     info = table_info(spark, table)
     if not info.is_external:
         return spark.table(table).count()
-    copied = write_work_table(spark.table(table), work_table, fmt=info.provider)
-    drop_table(spark, table)
-    _writer(spark.table(work_table), info).mode("errorifexists").saveAsTable(table)
-    if spark.table(table).count() != copied:
-        raise RuntimeError(f"managed copy of {table} does not match")
-    drop_table(spark, work_table)
+    former = f"{table}__external_{uuid.uuid4().hex[:10]}"
+    rename_table(spark, table, former)
+    try:
+        source = spark.table(former)
+        _writer(source if info.bucket_by else spread_by_key(source, info.partition_by), info).saveAsTable(table)
+        _keep_description(spark, table, info)
+        copied = spark.table(table).count()
+        if copied != source.count():
+            raise RuntimeError(f"managed copy of {table} does not match")
+    except Exception:
+        drop_table(spark, table)
+        rename_table(spark, former, table)
+        raise
+    drop_table(spark, former)
     return copied
 
 
 def move_table(spark: SparkSession, table: str, database: str) -> str:
-    """Move a table into another database under the same name.
+    """Move a table with its whole definition into another database under the same name.
 
     An external table is declared again over the same files (nothing is moved
     or deleted). A managed table is copied, verified equal in rows (count and
     row hash sums), and only then dropped from the old database.
     """
+    from warehouse_kit.sinks.writes import spread_by_key
+
     info = table_info(spark, table)
-    short = table.split(".")[-1]
-    new_name = f"{database}.{short}"
-    source = spark.table(table)
+    new_name = f"{database}.{table.split('.')[-1]}"
+    spark.sql(table_ddl(spark, table, as_name=new_name))
     if info.is_external:
-        create_table(
-            spark,
-            new_name,
-            source.schema,
-            fmt=info.provider,
-            path=info.location,
-            partition_by=info.partition_by,
-            bucket_by=info.bucket_by,
-            num_buckets=info.num_buckets,
-            sort_by=info.sort_by,
-        )
         if info.partition_by:
             repair_partitions(spark, new_name)
-        drop_table(spark, table)
-        return new_name
-    _writer(source, info).mode("errorifexists").saveAsTable(new_name)
-    moved = spark.table(new_name)
-    if row_fingerprint(moved) != row_fingerprint(source):
-        drop_table(spark, new_name)
-        raise RuntimeError(f"copy of {table} into {database} does not match; original kept")
+    else:
+        source = spark.table(table)
+        try:
+            (source if info.bucket_by else spread_by_key(source, info.partition_by)).write.insertInto(new_name)
+            if row_fingerprint(spark.table(new_name)) != row_fingerprint(source):
+                raise RuntimeError(f"copy of {table} into {database} does not match; original kept")
+        except Exception:
+            drop_table(spark, new_name)
+            raise
     drop_table(spark, table)
     return new_name

@@ -3,7 +3,6 @@ copies, caching and checkpoints."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -64,8 +63,8 @@ def compact_partitions(
     Each chosen partition is rewritten into ``ceil(bytes / target_bytes)``
     files: rows get a deterministic slot from a hash of the row, and one task
     writes each (partition, slot). The rewritten partitions are staged and
-    counted first, then replace the originals through a dynamic partition
-    overwrite; all other partitions keep their files. Returns the rewritten
+    counted first, then replace the originals, in the same slots, through a
+    dynamic partition overwrite; all other partitions keep their files. Returns the rewritten
     partition values.
     """
     table = spark.read.parquet(path)
@@ -84,24 +83,19 @@ def compact_partitions(
         F.col(partition_col).isin([v for v in values if v is not None])
         | (F.col(partition_col).isNull() if None in values else F.lit(False))
     )
-    data_cols = table.columns
-    slotted = picked.join(F.broadcast(slots), picked[partition_col].eqNullSafe(slots[partition_col]), "inner").select(
-        *[picked[c] for c in data_cols],
-        F.pmod(F.xxhash64(*[picked[c] for c in data_cols]), slots["_files"]).alias("_slot"),
-    )
     total_files = sum(r[1] for r in chosen)
-    (
-        slotted.repartition(total_files, partition_col, "_slot")
-        .drop("_slot")
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(staging_path)
-    )
-    staged = spark.read.parquet(staging_path)
+
+    def in_slots(df: DataFrame) -> DataFrame:
+        slot = F.pmod(F.xxhash64(*[df[c] for c in table.columns]), slots["_files"])
+        placed = df.join(F.broadcast(slots), df[partition_col].eqNullSafe(slots[partition_col]))
+        return placed.repartition(total_files, df[partition_col], slot).select(*[df[c] for c in table.columns])
+
+    in_slots(picked).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    staged = spark.read.schema(table.schema).parquet(staging_path)
     if staged.count() != picked.count():
         raise RuntimeError("compaction staging lost rows; target untouched")
     (
-        staged.select(*data_cols)
+        in_slots(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -138,7 +132,7 @@ def row_fingerprint(df: DataFrame) -> tuple:
 def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Copy rows to ``dst`` (replacing it) with the same partitioning, then prove equality.
 
-    The copy is read back and its row fingerprint (count and two hash sums,
+    The copy is read back with the source's column types and its row fingerprint (count and two hash sums,
     ``row_fingerprint``) is compared with the source's; a difference raises
     before the copy is reported. Each side is read once and no row is
     shuffled for the check.
@@ -150,7 +144,7 @@ def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(dst)
-    copy = spark.read.format(fmt).load(dst).select(*df.columns)
+    copy = spark.read.schema(df.schema).format(fmt).load(dst).select(*df.columns)
     if row_fingerprint(copy) != row_fingerprint(df):
         raise RuntimeError(f"copy at {dst} differs from its source")
     return copy
@@ -168,7 +162,3 @@ def checkpoint_result(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def files_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from warehouse_kit.operators.numbering import with_group_sequence
 from warehouse_kit.operators.windows import rank_by_counting
 
+#: Marks a staging folder whose buckets are all in the target.
+APPLIED = "_APPLIED"
+
 
 def rank_versions(
     df: DataFrame, record: Sequence[str], order_col: str, rank_name: str = "rank", number_name: str = "row_number"
@@ -60,10 +63,13 @@ def merge_latest_into(
     buckets the batch touches are read, merged (latest of old and new, ties
     kept, repeats collapsed) and replaced; all other buckets keep their files.
     The merged buckets are written and counted in ``staging_path`` before the
-    target is touched. Running the same merge again changes nothing, so a
-    stopped merge is finished by running it again.
+    target is touched. If a merge stops while it replaces buckets, the next one
+    with the same ``staging_path`` first finishes it from there, so no record is
+    read from a half-replaced target. Running a merge again changes nothing.
     """
     cols = [c for c in batch.columns if c != bucket_col]
+    if _exists(spark, f"{staging_path}/_SUCCESS") and not _exists(spark, f"{staging_path}/{APPLIED}"):
+        _replace_buckets(spark, staging_path, target_path, bucket_col)
     incoming = latest_versions(batch.select(*cols), record, order_col).withColumn(
         bucket_col, record_bucket(record, buckets)
     )
@@ -76,22 +82,29 @@ def merge_latest_into(
         return spark.read.parquet(target_path).count()
     current = spark.read.parquet(target_path).where(F.col(bucket_col).isin(touched))
     combined = current.select(*cols, bucket_col).unionByName(incoming)
-    merged = latest_versions(combined, record, order_col)
+    merged = latest_versions(combined, record, order_col).hint("rebalance", bucket_col)
     merged.write.mode("overwrite").partitionBy(bucket_col).parquet(staging_path)
+    merged_rows = spark.read.parquet(staging_path).count()
+    _replace_buckets(spark, staging_path, target_path, bucket_col)
+    return merged_rows
+
+
+def _replace_buckets(spark: SparkSession, staging_path: str, target_path: str, bucket_col: str) -> None:
+    """Put the staged buckets in place of the target's, then mark the staging as applied."""
     staged = spark.read.parquet(staging_path)
-    merged_rows = staged.count()
     (
-        staged.select(*cols, bucket_col)
+        staged.hint("rebalance", bucket_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(bucket_col)
         .parquet(target_path)
     )
-    return merged_rows
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{staging_path}/{APPLIED}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether the folder is there. Any failure to find out is raised, never taken for a no."""
+    """Whether the file or folder is there. Any failure to find out is raised, never taken for a no."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 

@@ -202,7 +202,7 @@ def external_to_managed(spark: SparkSession, data_dir: str) -> DataFrame:
     src.write.mode("overwrite").parquet(folder)
     table = ws.table("projects")
     create_external_table(spark, table, src.schema, folder)
-    make_managed(spark, table, ws.table("projects_copy"))
+    make_managed(spark, table)
     return spark.table(table)
 
 

@@ -3,8 +3,6 @@ copies and format conversion."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -106,7 +104,3 @@ def convert_format(df: DataFrame, table: str, fmt: str) -> None:
     if fmt not in AVAILABLE_FORMATS:
         raise ValueError(f"format {fmt!r} is not available; use one of {AVAILABLE_FORMATS}")
     df.write.mode("errorifexists").format(fmt).saveAsTable(table)
-
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

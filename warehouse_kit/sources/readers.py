@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warehouse_kit.functions.text import split_fields
+from warehouse_kit.workspace import quote_ident
 
 
 def source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,39 +29,37 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header line; column types inferred from the values.
+    """CSV files with a header line each; column types inferred from the values.
 
     Inference costs one extra pass over the files; prefer ``read_csv_typed``
-    for large recurring feeds. Values are neither trimmed nor case-folded.
+    for large recurring feeds. Values are neither trimmed nor case-folded. Every
+    line after a file's first is a row; a blank one has NULL in all columns.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+    options = {"sep": sep, "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+    schema = spark.read.options(header=True, inferSchema=True, **options).csv(path).schema
+    lines = number_scanned_lines(spark.read.text(path).select(*scanned_line_columns()))
+    return csv_fields(lines.where("line_no > 1"), "line", schema, options)
 
 
 def read_csv_typed(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = ","
 ) -> DataFrame:
-    """Headerless CSV with a declared schema.
+    """Headerless CSV with a declared schema, one row per line.
 
     Missing trailing fields are NULL, extra fields are dropped and an empty
-    field is NULL. Values are kept exactly, spaces included.
+    field is NULL, so a blank line has NULL in all columns. Values are kept
+    exactly, spaces included.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return csv_fields(spark.read.text(path), "value", schema, {"sep": sep})
+
+
+def csv_fields(lines: DataFrame, line: str, schema: StructType, options: dict[str, str]) -> DataFrame:
+    """The typed fields of each CSV line. Spark's CSV source would skip blank lines."""
+    ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = lines.select(F.from_csv(line, ddl, {"mode": "PERMISSIVE", **options}).alias("_fields"))
+    return parsed.select(*[F.col("_fields")[f.name].alias(f.name) for f in schema.fields])
 
 
 def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -114,17 +113,6 @@ def number_scanned_lines(scanned: DataFrame) -> DataFrame:
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
-def lines_of_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Explode whole texts into numbered lines (``line_no`` from 1)."""
-    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
-    exploded = df.select(
-        F.col(id_col), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    )
-    return exploded.select(
-        F.col(id_col), (F.col("pos") + F.lit(1)).cast("bigint").alias("line_no"), F.col("line")
-    )
-
-
 def read_text_fields(
     spark: SparkSession, path: str, names: str | Sequence[str], sep: str = ","
 ) -> DataFrame:

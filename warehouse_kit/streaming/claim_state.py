@@ -14,7 +14,7 @@ def run_claim_state(
     source_folder: str,
     schema: StructType,
     target_path: str,
-    staging_root: str,
+    staging_path: str,
     checkpoint: str,
     record: list[str],
     order_col: str = "load_dtm",
@@ -27,7 +27,8 @@ def run_claim_state(
     Each merge keeps, per record, the versions with the latest load time seen
     so far (ties kept, repeats collapsed); an older version arriving late
     never replaces a newer one. Merges are idempotent, so a batch replayed
-    after a restart changes nothing.
+    after a restart changes nothing. All batches stage in ``staging_path``, which
+    holds the last one's buckets only.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -38,7 +39,7 @@ def run_claim_state(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_latest_into(session, batch, target_path, f"{staging_root}/batch_{batch_id}", record, order_col, buckets)
+        merge_latest_into(session, batch, target_path, staging_path, record, order_col, buckets)
         if table:
             publish_folder_view(session, table, target_path, columns)
 
