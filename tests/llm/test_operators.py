@@ -308,3 +308,11 @@ def test_conversations_are_rebuilt_from_quotes(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     assert dict(linking.connected_components(links).collect()) == dict.fromkeys(range(61), 0) | {100: 100, 101: 100}
+
+
+def test_components_of_long_chains_and_text_ids(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CHUNK_LINKS", 7)
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(0, 120) if i != 60] + [("n005", "n005"), ("n003", "n002")]
+    found = dict(linking.connected_components(spark.createDataFrame(chain, "a string, b string").repartition(5)).collect())
+    assert found == {f"n{i:03d}": "n000" if i <= 60 else "n061" for i in range(121)}
+    assert linking.connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0

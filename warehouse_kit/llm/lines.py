@@ -146,7 +146,7 @@ def repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest:
     meetings = candidate_groups(shared_key_links(keys), distinct.select("id", "weight"))
     located = meetings.join(distinct.select("id", F.col("first.key").alias("key"), F.col("first.line").alias("line")), "id")
     compared = located.join(docs, "key").withColumn("text", F.get(F.split("text", "\n"), F.col("line"))).where(F.xxhash64(F.unhex(F.md5("text"))) == F.col("id"))
-    links = stored(verified_links(compared.drop("key", "line"), lambda texts, blocks: near_lines(texts, blocks, edits)))
+    links = verified_links(compared.drop("key", "line"), lambda texts, blocks: near_lines(texts, blocks, edits))
 
     grouped = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     firsts = grouped.groupBy("group").agg(F.min("first").alias("_first"))

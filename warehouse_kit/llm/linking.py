@@ -21,6 +21,8 @@ from warehouse_kit.llm.storage import stored
 #: Members and total weight (symbols to compare) of one block of a group.
 BLOCK_ROWS = 1000
 BLOCK_WEIGHT = 1 << 19
+#: Links that a task contracts at a time.
+CHUNK_LINKS = 1 << 20
 
 
 def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,14 +55,46 @@ def shared_key_links(keys: DataFrame) -> DataFrame:
     return dealt.mapInArrow(_hubs, "a bigint, b bigint").distinct()
 
 
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Links (hi, lo) that connect the same nodes, each one to the smallest it reaches here."""
+    ends = np.concatenate([links.column("hi").to_numpy(), links.column("lo").to_numpy()])
+    nodes, code = np.unique(ends, return_inverse=True)
+    a, b = code[: len(links)], code[len(links) :]
+    least = np.arange(len(nodes))
+    while (least[a] != least[b]).any():
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, least[a], low)
+        np.minimum.at(least, least[b], low)
+        while (least[least] != least).any():
+            least = least[least]
+    moved = least != np.arange(len(nodes))
+    columns = [pa.array(nodes[moved], links.schema.field("hi").type), pa.array(nodes[least[moved]], links.schema.field("lo").type)]
+    return pa.RecordBatch.from_arrays(columns, ["hi", "lo"])
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorten the paths among the links of a task, a bounded number of links at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= CHUNK_LINKS:
+            yield _stars(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if rows:
+        yield _stars(pa.Table.from_batches(held))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each node (``a`` or ``b``) of the links can reach: (node, component).
 
     Alternates two steps until nothing changes: every node points its larger
     neighbours, then its smaller ones, to the smallest node that it knows. The
-    links turn into one star for each component. Any orderable ids will do.
+    links turn into one star for each component. Any orderable ids will do. Tasks
+    first shorten the paths among their own links, which saves most of the rounds.
     """
-    now = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    now = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    now = stored(now).mapInArrow(_contract, now.schema).distinct()
     seen = None
     while True:
         now = stored(now)

@@ -75,7 +75,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = 5, percent:
     compared = meetings.join(docs, "id")
     links = verified_links(compared, lambda texts, blocks: similar_sets(shingle_sets(texts, words), blocks, percent))
 
-    found = connected_components(stored(links))
+    found = connected_components(links)
     reached = members.join(found, F.col("first") == F.col("node"), "left")
     groups = reached.groupBy(F.col("id").alias("_id")).agg(F.min(F.coalesce("component", "first")).alias("_component"))
     component = F.coalesce("_component", "id")
