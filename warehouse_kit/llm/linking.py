@@ -21,7 +21,7 @@ from warehouse_kit.llm.storage import stored
 #: Members and total weight (symbols to compare) of one block of a group.
 BLOCK_ROWS = 1000
 BLOCK_WEIGHT = 1 << 19
-#: Links that a task contracts at a time.
+#: Links that a task shortens at a time; fewer are not worth a task of their own.
 CHUNK_LINKS = 1 << 20
 
 
@@ -88,18 +88,19 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each node (``a`` or ``b``) of the links can reach: (node, component).
 
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours, then its smaller ones, to the smallest node that it knows. The
-    links turn into one star for each component. Any orderable ids will do. Tasks
-    first shorten the paths among their own links, which saves most of the rounds.
+    Any orderable ids will do. Each round shortens the paths among the links of every
+    task, ``CHUNK_LINKS`` at a time. While there are links for several tasks, it also
+    joins across them: every node points its larger neighbours, then its smaller ones,
+    to the smallest node that it knows. All steps only ever move links to smaller
+    nodes, so a round that changes nothing leaves one star for each component.
     """
-    now = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-    now = stored(now).mapInArrow(_contract, now.schema).distinct()
+    now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")))
     seen = None
     while True:
-        now = stored(now)
+        tasks = -(-now.count() // CHUNK_LINKS)
+        now = stored(now.coalesce(max(tasks, 1)).mapInArrow(_contract, now.schema))
         state = now.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("s")).first()
-        if state == seen or state.n == 0:
+        if tasks <= 1 or state == seen:
             return now.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
                 now.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
             )
@@ -109,7 +110,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = now.join(least, F.col("lo") == F.col("at"), "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi")
-        now = small.select("hi", F.col("m").alias("lo")).union(small.where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))).distinct()
+        now = stored(small.select("hi", F.col("m").alias("lo")).union(small.where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))).distinct())
 
 
 def candidate_groups(links: DataFrame, weights: DataFrame) -> DataFrame:
