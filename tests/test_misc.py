@@ -125,7 +125,9 @@ def test_views_and_catalog_listing(spark, ws):
     assert not other.catalog.tableExists("only_here")
     spark.range(1).write.saveAsTable(ws.table("alpha_one"))
     spark.range(1).write.saveAsTable(ws.table("beta_one"))
-    assert [r.tableName for r in list_tables(spark, ws.database, "alpha*").collect()] == ["alpha_one"]
+    temp_view(df, "alpha_view")
+    assert [r.tableName for r in list_tables(spark, ws.database, "ALPHA*").collect()] == ["alpha_one"]
+    assert list_tables(spark, ws.database, "gamma*").count() == 0
     create_database(spark, ws.database + "_extra", comment="scratch")
     drop_database(spark, ws.database + "_extra")
 

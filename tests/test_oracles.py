@@ -4,7 +4,7 @@ regular data and on the small set with NULLs, repeats and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same
-from warehouse_kit.plans import booking_tables, bookings, claims, employees, landing, projects, scripts
+from warehouse_kit.plans import booking_tables, bookings, claim_reports, claims, employees, landing, projects, scripts
 
 CASES = [
     (bookings.quote_booking_totals, bookings.QUOTE_BOOKING_TOTALS_SQL),
@@ -24,6 +24,9 @@ CASES = [
     (claims.claim_latest_version, claims.CLAIM_LATEST_VERSION_SQL),
     (claims.claim_status_transitions, claims.CLAIM_STATUS_TRANSITIONS_SQL),
     (claims.claim_late_versions, claims.CLAIM_LATE_VERSIONS_SQL),
+    (claim_reports.claim_state_reports, claim_reports.CLAIM_STATE_REPORTS_SQL),
+    (claim_reports.claim_month_end_inventory, claim_reports.CLAIM_MONTH_END_INVENTORY_SQL),
+    (claim_reports.claim_extract_reconciliation, claim_reports.CLAIM_EXTRACT_RECONCILIATION_SQL),
     (claims.current_state_upsert, claims.CLAIM_LATEST_VERSION_SQL),
     (employees.employee_salary_rank, employees.EMPLOYEE_SALARY_RANK_SQL),
     (employees.second_highest_salary, employees.SECOND_HIGHEST_SALARY_SQL),

@@ -222,8 +222,8 @@ def set_properties(spark: SparkSession, table: str, props: Mapping[str, str]) ->
 
 
 def list_tables(spark: SparkSession, database: str, pattern: str = "*") -> DataFrame:
-    """Tables of a database whose names match a ``*`` pattern."""
-    return spark.sql(f"SHOW TABLES IN {quote_ident(database)} LIKE {sql_string(pattern)}")
+    """Tables of a database whose names match a ``*`` pattern, whatever their case; no temporary views."""
+    return spark.sql(f"SHOW TABLES IN {quote_ident(database)} LIKE {sql_string(pattern)}").where("NOT isTemporary")
 
 
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
