@@ -173,6 +173,8 @@ def test_repeated_lines_match_all_pairs(spark):
     seen = [(i, n, line) for i, t in enumerate(texts) if t is not None for n, line in enumerate(t.split("\n"))]
     long = [k for k, (_, _, line) in enumerate(seen) if len(line) >= 20]
     links = [(a, b) for a, b in itertools.combinations(long, 2) if abs(len(seen[a][2]) - len(seen[b][2])) <= 2 and edit_distance(seen[a][2], seen[b][2]) <= 2]
+    first = {}
+    links += [(first.setdefault(line, k), k) for k, (_, _, line) in enumerate(seen) if len(line) < 20]
     root = components(len(seen), links)
     expected = {(i, n, *seen[root[k]][:2], root[k] == k) for k, (i, n, _) in enumerate(seen)}
     table = docs(spark, texts)
@@ -180,8 +182,10 @@ def test_repeated_lines_match_all_pairs(spark):
 
     kept = {}
     for i, n, _, _, stays in sorted(expected):
-        kept.setdefault(i, []).extend([texts[i].split("\n")[n]] * stays)
-    dropped = {i for i, _, _, _, stays in expected if not stays}
+        line = texts[i].split("\n")[n]
+        # Short repeats are reported, but stay in the texts.
+        kept.setdefault(i, []).extend([line] * (stays or len(line) < 20))
+    dropped = {i for i, n, _, _, stays in expected if not stays and len(texts[i].split("\n")[n]) >= 20}
     want = {i: "\n".join(x) for i, x in kept.items() if i not in dropped or "".join(x).strip()}
     result = lines.drop_repeated_lines(table, "doc_id", "text")
     assert result.columns == table.columns

@@ -113,20 +113,25 @@ def repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest:
 
     Returns ``key``, ``line`` (number from 0), ``first_key``, ``first_line`` and ``kept``. Lines
     within ``edits`` changes of each other, directly or over others, are one group, and
-    the one with the smallest (key, line) stays. Lines of fewer than ``shortest``
-    characters say too little to be repeats and always stay.
+    the one with the smallest (key, line) stays. In lines of fewer than ``shortest``
+    characters a change can turn one word into another, so they only repeat equal ones.
 
     ``key`` must tell documents apart. With a NULL key, lines repeat others only when
     equal to them, and come after all others. A NULL text has no lines; an empty one
     has one empty line. Other columns are not read.
     """
+    return _repeats(df, key, text, edits, shortest).drop("_length")
+
+
+def _repeats(df: DataFrame, key: str, text: str, edits: int, shortest: int) -> DataFrame:
+    """``repeated_lines`` with the ``_length`` of each line."""
     if shortest <= 2 * edits:
         raise ValueError("lines need more than twice as many characters as edits")
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     digest = F.unhex(F.md5("content"))
     long_enough = F.length("content") >= shortest
-    seen = stored(lines.select("key", "line", F.when(long_enough, digest).alias("digest"), F.length("content").alias("weight")))
+    seen = stored(lines.select("key", "line", digest.alias("digest"), F.length("content").alias("weight")))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,11 +145,12 @@ def repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest:
     keys = lines.where(long_enough).select("content", F.xxhash64(digest).alias("id")).mapInArrow(offer, "key bigint, probe boolean, id bigint")
     place = F.struct(F.col("key").isNull().alias("last"), "key", "line")
     distinct = stored(
-        seen.where("digest IS NOT NULL").groupBy("digest").agg(F.min(place).alias("first"), F.max("weight").alias("weight"))
+        seen.groupBy("digest").agg(F.min(place).alias("first"), F.max("weight").alias("weight"))
         .withColumn("id", F.xxhash64("digest"))
     )
-    meetings = candidate_groups(shared_key_links(keys), distinct.select("id", "weight"))
-    located = meetings.join(distinct.select("id", F.col("first.key").alias("key"), F.col("first.line").alias("line")), "id")
+    long = distinct.where(F.col("weight") >= shortest)
+    meetings = candidate_groups(shared_key_links(keys), long.select("id", "weight"))
+    located = meetings.join(long.select("id", F.col("first.key").alias("key"), F.col("first.line").alias("line")), "id")
     compared = located.join(docs, "key").withColumn("text", F.get(F.split("text", "\n"), F.col("line"))).where(F.xxhash64(F.unhex(F.md5("text"))) == F.col("id"))
     links = verified_links(compared.drop("key", "line"), lambda texts, blocks: near_lines(texts, blocks, edits))
 
@@ -158,16 +164,19 @@ def repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest:
         F.coalesce("_first", own)["key"].alias("first_key"),
         F.coalesce("_first", own)["line"].alias("first_line"),
         (F.coalesce("_first", own) == own).alias("kept"),
+        F.col("weight").alias("_length"),
     )
 
 
 def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 20) -> DataFrame:
     """The rows of ``df`` without repeated lines; rows of which no words are left go.
 
-    All columns return under their names and in their order. Rows with NULL text stay.
+    Repeats of fewer than ``shortest`` characters stay in the texts: they are list marks,
+    short answers and blank lines, which their surroundings need. All columns return
+    under their names and in their order. Rows with NULL text stay.
     """
-    found = repeated_lines(df, key, text, edits, shortest)
-    gone = found.where("NOT kept").groupBy(F.col(key).alias("_key")).agg(F.collect_set("line").alias("_gone"))
+    found = _repeats(df, key, text, edits, shortest)
+    gone = found.where(~F.col("kept") & (F.col("_length") >= shortest)).groupBy(F.col(key).alias("_key")).agg(F.collect_set("line").alias("_gone"))
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("_at"), F.col(text).alias("_text")).join(gone, F.col("_at").eqNullSafe(F.col("_key")), "left")
     left = F.array_join(F.filter(F.split("_text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
     cleaned = rows.withColumn("_left", F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(left))
