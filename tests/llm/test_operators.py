@@ -285,10 +285,20 @@ def test_mixture_draws_by_chance_and_returns_rows_whole(spark, prose):
     table = docs(spark, prose * 5)
     drawn = mixing.mix_to_targets(table, "doc_id", "text", {"source": F.col("source"), "lang": F.col("lang")}).collect()
     assert len(drawn) == 5 * len(prose) and all(r.row.text == (prose * 5)[r.row.doc_id] for r in drawn)
-    assert max(r.probability for r in drawn) == pytest.approx(1)
+    assert max(r.probability for r in drawn) <= 1
+    assert sum(r.probability * r.tokens for r in drawn) == pytest.approx(0.8 * sum(r.tokens for r in drawn), rel=2e-3)
     assert sum(r.kept for r in drawn) == pytest.approx(sum(r.probability for r in drawn), rel=0.15)
 
 
+def test_a_tiny_cell_does_not_shrink_the_mixture(spark):
+    rows = [(i, "some words of text " * 20, "en" if i % 4 else "de", f"s{i % 3}") for i in range(600)] + [(600, "three rare words", "xx", "new"), (601, "", "yy", "none")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    drawn = {r.row.doc_id: r for r in mixing.mix_to_targets(table, "doc_id", "text", {"source": F.col("source"), "lang": F.col("lang")}).collect()}
+    assert drawn[600].probability == pytest.approx(1, abs=2e-3)
+    assert sum(r.probability for r in drawn.values()) == pytest.approx(0.8 * 601, rel=5e-3)
+    assert drawn[0].probability > drawn[1].probability
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     # Made-up mail: a question, an answer, a reply that quotes both, and one whose parent is lost.
     mail = [
