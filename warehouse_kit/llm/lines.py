@@ -174,10 +174,15 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
     Repeats of fewer than ``shortest`` characters stay in the texts: they are list marks,
     short answers and blank lines, which their surroundings need. All columns return
     under their names and in their order. Rows with NULL text stay.
+
+    Every row counts by itself, whether or not others have its key or it has none.
+    Rows with the smallest key come first, and those without one last.
     """
-    found = _repeats(df, key, text, edits, shortest)
-    gone = found.where(~F.col("kept") & (F.col("_length") >= shortest)).groupBy(F.col(key).alias("_key")).agg(F.collect_set("line").alias("_gone"))
-    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("_at"), F.col(text).alias("_text")).join(gone, F.col("_at").eqNullSafe(F.col("_key")), "left")
+    place = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(df.select(F.struct("*").alias("row"), place.alias("_at"))).withColumn("_text", F.col("row")[text])
+    found = _repeats(rows, "_at", "_text", edits, shortest)
+    gone = found.where(~F.col("kept") & (F.col("_length") >= shortest)).groupBy(F.col("_at").alias("_key")).agg(F.collect_set("line").alias("_gone"))
+    rows = rows.join(gone, F.col("_at") == F.col("_key"), "left")
     left = F.array_join(F.filter(F.split("_text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
     cleaned = rows.withColumn("_left", F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(left))
     return cleaned.where("_gone IS NULL OR _left RLIKE '[^ \\\\t-\\\\r]'").select(

@@ -83,3 +83,16 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = 5, percent:
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
     )
 
+
+def drop_near_duplicates(df: DataFrame, key: str, text: str, words: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``df`` without near copies: of each group, the one with the smallest key stays.
+
+    Every row counts by itself, whether or not others have its key or it has none; rows
+    without a key come last. All columns return under their names and in their order.
+    """
+    rows = stored(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    found = near_duplicates(rows.select("id", F.col("row")[text].alias("text")), "id", "text", words, percent)
+    keys = rows.select("id", F.col("row")[key].alias("key"))
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "id"))
+    kept = found.join(keys, "id").groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("id"))
+    return rows.join(kept, "id", "left_semi").select("row.*")
