@@ -315,10 +315,23 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert rows["m1"] == ("m1", 0, None, 0, "How are\nyou?")
     assert rows["m2"] == ("m1", 1, "m1", 1, "Fine.")
     assert rows["m3"] == ("m1", 2, "m2", 2, "Good to hear.")
-    assert rows["m4"] == ("m1", 3, "m2", 2, "Me too.")
+    assert rows["m4"] == ("m1", 3, "m2", 2, "Me too.\n> never sent")
     assert rows["m5"][:4] == ("m5", 0, None, 0) and rows["m6"][:4] == ("m6", 0, None, 0) and rows[None][0] is None
 
 
+def test_parts_of_messages_are_found_and_other_marked_lines_stay(spark):
+    # Made-up mail: trimmed quotes, greetings that others used first, and code behind marks.
+    mail = [
+        ("a", 1, "Hi,\n\nthe red one\n\nBye"),
+        ("b", 2, "Hi,\n\nthe blue one\nis better\n\nso I say\n\nBye"),
+        ("c", 3, "> Hi,\n>\n> the blue one is better\nWhy?\n> Bye"),
+        ("d", 4, "Run this:\n>>> print(1)\n> so I say\nand\n\nsee"),
+    ]
+    table = spark.createDataFrame(mail, "id string, at int, text string").withColumn("box", F.lit(1))
+    found = {r.message_id: (r.reply_to, r.text) for r in quotes.rebuild_conversations(table, "id", "box", "at", "id", "text").collect()}
+    assert found == {"a": (None, mail[0][2]), "b": (None, mail[1][2]), "c": ("b", "Why?"), "d": ("b", "Run this:\n>>> print(1)\nand\n\nsee")}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     assert dict(linking.connected_components(links).collect()) == dict.fromkeys(range(61), 0) | {100: 100, 101: 100}
