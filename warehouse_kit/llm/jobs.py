@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.llm import exactdedup, langid, lines, mixing, neardup, packing, sharding, storage, topk, warc
+from warehouse_kit.llm import exactdedup, langid, lines, maxent, middles, mixing, neardup, packing, sharding, storage, topk, warc
 
 SHARDS = 24
 TOKENIZER = "word_bpe_49k.json"
@@ -77,6 +77,22 @@ def pack(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+def middles_moved_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    moved = middles.move_middles(table(spark, sf_dir, "documents"), "doc_id", "text", {"doc_id": F.col("doc_id")})
+    rebuilt = middles.original_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(rebuilt, 256)}
+    return moved.withColumns(digests).drop("output")
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from four fifths of them."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = maxent.learn_language_model(docs.where(~held_out), "text")
+    return maxent.score_texts(docs, "text", model, {"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page written to web archives, read back and assembled: what was stored for it, and where."""
     folder = storage.shared_folder(spark, "archives")
