@@ -171,8 +171,15 @@ def learn_language_model(df: DataFrame, text: str) -> LanguageModel:
 
     counts = stored(rows.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("word").alias("types")).first()
-    frequent = counts.orderBy((F.col("word") == F.lit(END)).desc(), F.col("n").desc(), "word").limit(FREQUENT).toArrow()
-    words, sizes = frequent["word"].combine_chunks(), frequent["n"].to_numpy()
+    # Words by steps of 9 % in frequency: the upper steps that fit together are the frequent ones.
+    level = F.floor(F.log2("n") * 8)
+    steps = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    fitting = [r.level for r, held in zip(steps, np.cumsum([r["count"] for r in steps])) if held < FREQUENT]
+    top = counts.where((level >= min(fitting, default=1 << 10)) | (F.col("word") == F.lit(END))).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
+    first = pc.equal(top["word"], pa.scalar(END, pa.binary()))
+    top = pa.concat_tables([top.filter(first), top.filter(pc.invert(first))])
+    words, sizes = top["word"].combine_chunks(), top["n"].to_numpy()
     own = [F.lit(w) for w in words[:WORD_CLASSES].to_pylist()]
     ending = F.substring(F.col("word"), -ENDING, ENDING)
     # At most 2^16 endings of two bytes.
