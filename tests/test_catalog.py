@@ -363,3 +363,46 @@ def test_compaction_of_files_read_in_many_splits(spark, ws):
         compact_partitions(spark, path, "day", ws.folder("staging"), target_bytes=2_000_000)
     after = file_inventory(spark.read.parquet(path), ["day"]).first()
     assert after.row_count == 60_000 and after.file_count <= 4
+
+
+def _steps_of_a_switch():
+    from warehouse_kit.catalog import switch
+
+    return [(switch, name) for name in ("create_table", "partition_values", "set_properties", "_add_empty", "_catalog", "_drop_empty", "drop_table")]
+
+
+@pytest.mark.parametrize("step", range(7))
+def test_readers_find_old_or_new_rows_wherever_a_change_stops(spark, ws, monkeypatch, step):
+    t = ws.table(f"switched_{step}")
+    rows = [(i, i % 4 if i % 5 else None) for i in range(40)]
+    append_partitioned(spark.createDataFrame(rows, "id INT, day INT"), t, ["day"])
+    old = sorted(rows, key=str)
+    new = sorted([(i, 7 if d is None else d) for i, d in rows if d != 3] + [(i, 3) for i, d in rows if d == 3], key=str)
+    module, name = _steps_of_a_switch()[step]
+
+    def stop(*args, **kwargs):
+        raise ConnectionError("the job was stopped here")
+
+    def change():
+        update_rows(spark, t, F.col("day").isNull(), {"day": F.lit(7)}, ws.table("switched_work"))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(module, name, stop)
+        with pytest.raises(ConnectionError):
+            change()
+        found = sorted([tuple(r) for r in spark.table(t).select("id", "day").collect()], key=str)
+        assert found in (old, new)
+    change()
+    # A further change also drops what a stopped one left without rows.
+    update_rows(spark, t, F.col("id") == 1, {"id": F.lit(1)}, ws.table("switched_work"))
+    assert sorted([tuple(r) for r in spark.table(t).select("id", "day").collect()], key=str) == new
+    assert sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {t}").collect()) == [f"day={d}" for d in (0, 1, 2, 3, 7)]
+
+
+def test_a_moved_table_keeps_its_switched_partitions(spark, ws):
+    t = ws.table("moved_after_change")
+    spark.range(20).selectExpr("id", "id % 3 AS day").write.partitionBy("day").option("path", ws.folder("moved_after_change")).saveAsTable(t)
+    update_rows(spark, t, F.col("id") < 9, {"id": F.col("id") + 100}, ws.table("w"))
+    want = sorted(spark.table(t).collect())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ws.database}_service")
+    assert sorted(spark.table(move_table(spark, t, f"{ws.database}_service")).collect()) == want

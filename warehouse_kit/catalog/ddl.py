@@ -182,7 +182,7 @@ def _add_listed_partitions(spark: SparkSession, table: str) -> None:
         check = (raw != F.lit("")) & ((raw == F.lit(DEFAULT_PARTITION)) | raw.try_cast(types[c]).isNotNull())
         valid = check if valid is None else valid & check
     specs = [
-        {c: _typed_value(None if row[c] == DEFAULT_PARTITION else row[c], types[c]) for c in info.partition_by}
+        {c: typed_value(None if row[c] == DEFAULT_PARTITION else row[c], types[c]) for c in info.partition_by}
         for row in dirs.where(valid).collect()
     ]
     if specs:
@@ -191,7 +191,7 @@ def _add_listed_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _typed_value(text: str | None, dtype: DataType) -> int | str | None:
+def typed_value(text: str | None, dtype: DataType) -> int | str | None:
     """A partition value as its column's type asks: ``007`` is a number only in a number column."""
     return int(text) if text is not None and isinstance(dtype, IntegralType) else text
 
@@ -209,7 +209,7 @@ def set_location(spark: SparkSession, table: str, path: str) -> None:
         old = list_partitions(spark, table)
         if old:
             types = {f.name: f.dataType for f in spark.table(table).schema.fields}
-            drop_partitions(spark, table, [{k: _typed_value(v, types[k]) for k, v in s.items()} for s in old])
+            drop_partitions(spark, table, [{k: typed_value(v, types[k]) for k, v in s.items()} for s in old])
     spark.sql(f"ALTER TABLE {quote_table(table)} SET LOCATION {sql_string(path)}")
     if info.partition_by:
         repair_partitions(spark, table)

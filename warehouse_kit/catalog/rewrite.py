@@ -6,20 +6,23 @@ a missing column) leaves the target as it was. The target keeps its format,
 location, partitioning, bucketing, comment and properties.
 
 A catalog-owned table without partitions is then replaced by renaming a finished
-copy, so it holds either all old or all new rows. External and partitioned tables
-are overwritten in place; if that fails, the work table still has every row.
+copy, so it holds either all old or all new rows. Row updates of partitioned tables
+switch the changed partitions at once. Other rewrites of external and partitioned
+tables overwrite in place; if that fails, the work table still has every row.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.catalog.ddl import drop_table, rename_table, repair_partitions, set_properties, table_ddl
+from warehouse_kit.catalog.ddl import drop_table, rename_table, set_properties, table_ddl
 from warehouse_kit.catalog.info import TableInfo, session_setting, table_info
+from warehouse_kit.catalog.switch import copy_partitions, replace_partitions
 from warehouse_kit.operators.layout import row_fingerprint
 from warehouse_kit.workspace import quote_table, sql_string
 
@@ -150,11 +153,10 @@ def update_rows(
 ) -> int:
     """Set columns to new values on rows matching ``where``; other rows unchanged.
 
-    A single-writer rewrite through a work table, not a transaction. On a
-    partitioned (not bucketed) table only the partitions holding a matching
-    row are read (pruned at the scan), staged and replaced through a dynamic
-    partition overwrite, so an update of a few days rewrites those days, not
-    the table. Returns the number of rows rewritten.
+    On a partitioned (not bucketed) table only the partitions that hold a matching row,
+    or that such a row moves to, are read, written anew and replaced all at once (see
+    ``switch.replace_partitions``); the others keep their files. Any other table is
+    rewritten through ``work_table``. Returns the number of rows rewritten.
     """
     current = spark.table(table)
     cols = [
@@ -164,32 +166,28 @@ def update_rows(
     info = table_info(spark, table)
     if not info.partition_by or info.bucket_by:
         return staged_refresh(spark, current.select(*cols), table, work_table, work_path)
-    from warehouse_kit.sinks.writes import overwrite_partitions
-
     by = info.partition_by
-    # One row per partition holding a match: bounded by the partition count.
-    touched = [tuple(r) for r in current.where(where).select(*by).distinct().collect()]
-    if not touched:
+    matching = current.where(where)
+    touched = matching.select(*by)
+    if set(by) & set(assignments):
+        moved = [assignments.get(c, F.col(c)).cast(current.schema[c].dataType).alias(c) for c in by]
+        touched = touched.unionByName(matching.select(*moved))
+    # One row per partition: bounded by the partition count.
+    values = [tuple(r) for r in touched.distinct().collect()]
+    if not values:
         return 0
+    return replace_partitions(in_partitions(current, by, values).select(*cols), table, [dict(zip(by, v)) for v in values])
+
+
+def in_partitions(df: DataFrame, by: Sequence[str], values: Sequence[tuple]) -> DataFrame:
+    """The rows of the given partitions; only these are read from a partitioned table."""
     if len(by) == 1:
-        values = [t[0] for t in touched]
-        keep = F.col(by[0]).isin([v for v in values if v is not None])
-        if None in values:
-            keep = keep | F.col(by[0]).isNull()
-        affected = current.where(keep)
-    else:
-        chosen = spark.createDataFrame(touched, current.select(*by).schema)
-        chosen = chosen.select(*[F.col(c).alias(f"_t_{c}") for c in by])
-        cond = None
-        for c in by:
-            eq = current[c].eqNullSafe(chosen[f"_t_{c}"])
-            cond = eq if cond is None else cond & eq
-        affected = current.join(F.broadcast(chosen), cond, "left_semi")
-    expected = write_work_table(affected.select(*cols), work_table, work_path)
-    overwrite_partitions(spark.table(work_table), table, by)
-    if not work_path:
-        drop_table(spark, work_table)
-    return expected
+        keep = F.col(by[0]).isin([v for v, in values if v is not None])
+        return df.where(keep | F.col(by[0]).isNull() if (None,) in values else keep)
+    chosen = df.sparkSession.createDataFrame(values, df.select(*by).schema)
+    chosen = chosen.select(*[F.col(c).alias(f"_t_{c}") for c in by])
+    same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(chosen[f"_t_{c}"]) for c in by])
+    return df.join(F.broadcast(chosen), same, "left_semi")
 
 
 def rewrite_table(
@@ -303,7 +301,7 @@ def move_table(spark: SparkSession, table: str, database: str) -> str:
     spark.sql(table_ddl(spark, table, as_name=new_name))
     if info.is_external:
         if info.partition_by:
-            repair_partitions(spark, new_name)
+            copy_partitions(spark, table, new_name)
     else:
         source = spark.table(table)
         try:

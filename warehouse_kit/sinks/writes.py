@@ -166,23 +166,24 @@ def check_partition_load(
     max_partitions: int = 1_000,
     max_files: int = 10_000,
     allow_empty: bool = False,
-    files_per_partition: int = 1,
 ) -> DataFrame:
     """Count rows per target partition and refuse a load that breaks the limits.
 
-    Returns the per-partition counts (computed once and checkpoint-free: the
-    count table has one row per partition). Raises ``PartitionLoadRefused``
-    naming the limit when the input is empty (unless allowed), has more than
-    ``max_partitions`` partitions or would make more than ``max_files`` files.
+    Returns the per-partition counts. Raises ``PartitionLoadRefused`` naming the limit
+    when the input is empty (unless allowed), has more than ``max_partitions`` partitions
+    or may make more than ``max_files`` files. Files are counted as ``spread_by_key``
+    lays rows out: one for each partition and fair share of the rows, begun ones included.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"))
-    seen = counts.limit(max_partitions + 1).count()
-    if seen == 0 and not allow_empty:
+    sizes = [r.row_count for r in counts.limit(max_partitions + 1).collect()]
+    if not sizes and not allow_empty:
         raise PartitionLoadRefused("refused: the load is empty")
-    if seen > max_partitions:
+    if len(sizes) > max_partitions:
         raise PartitionLoadRefused(f"refused: more than {max_partitions} partitions (limit max_partitions={max_partitions})")
-    if seen * files_per_partition > max_files:
-        raise PartitionLoadRefused(f"refused: about {seen * files_per_partition} files exceed max_files={max_files}")
+    share = fair_share(sum(sizes), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    files = sum(-(-n // share) for n in sizes)
+    if files > max_files:
+        raise PartitionLoadRefused(f"refused: up to {files} files exceed max_files={max_files}")
     return counts
 
 
