@@ -8,20 +8,23 @@ is accepted only where it raises the likelihood by more than a penalty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warehouse_kit.llm.batches import row_runs
 from warehouse_kit.llm.hashing import mix
 
 UNKNOWN = "und"
 #: Trigrams are counted in 2^16 hashed cells.
 CELLS = 1 << 16
-CHUNK = 1 << 19
+#: Bytes of text that are looked at together.
+CHUNK = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -45,15 +48,12 @@ def word_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return cells.astype(np.int64), words, np.searchsorted(at[words], texts_at)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Batches cut to about ``CHUNK`` characters, with NULL texts as empty ones."""
+def _chunks(batches: Iterator[pa.RecordBatch], texts_of: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Batches cut to about ``CHUNK`` bytes of text, with NULL texts as empty ones."""
     for batch in batches:
-        texts, first, held = [t or "" for t in batch.column("text").to_pylist()], 0, 0
-        for i, text in enumerate(texts):
-            held += len(text)
-            if held >= CHUNK or i == len(texts) - 1:
-                yield batch.slice(first, i + 1 - first), texts[first : i + 1]
-                first, held = i + 1, 0
+        texts = texts_of(batch)
+        for first, count in row_runs(texts, CHUNK):
+            yield batch.slice(first, count), [t or "" for t in texts.slice(first, count).to_pylist()]
 
 
 def learn_languages(df: DataFrame, text: str, language: str, sample: int = 5000, smoothing: float = 0.1) -> tuple[list[str], np.ndarray]:
@@ -74,7 +74,7 @@ def learn_languages(df: DataFrame, text: str, language: str, sample: int = 5000,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(names), CELLS), np.int64)
-        for batch, texts in _chunks(batches):
+        for batch, texts in _chunks(batches, lambda b: b.column("text")):
             cells, words, bounds = word_trigrams(texts)
             known = np.array([names.index(x) for x in batch.column("language").to_pylist()])
             letters = np.diff(np.r_[words, len(cells)][bounds])
@@ -145,13 +145,18 @@ def identify_languages(df: DataFrame, text: str, model: tuple[list[str], np.ndar
     Returns the columns of ``keep``, then ``lang_pred``, ``score`` (0 to 1) and ``shares`` (map
     of every language found). A text that is NULL or has no letter is ``und`` with score
     0, and so is every text when there was nothing to learn from. Equal shares go to
-    the first name. Only the text decides; the whole of it is read.
+    the first name. Only the text decides; the whole of it is read. A kept column with
+    the name of ``text`` must be the text itself, which then goes to Python only once.
     """
     names, table = model
     by_cell = np.ascontiguousarray(table.T)
+    with_rows = text in keep
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        return pc.struct_field(batch.column("kept"), text) if with_rows else batch.column("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _chunks(batches):
+        for batch, texts in _chunks(batches, texts_of):
             cells, words, bounds = word_trigrams(texts)
             if names and len(words):
                 shares = language_shares(np.add.reduceat(by_cell[cells], words, axis=0), bounds)
@@ -163,7 +168,8 @@ def identify_languages(df: DataFrame, text: str, model: tuple[list[str], np.ndar
             columns = [batch.column("kept"), found, pa.array(score), pa.array(several, pa.map_(pa.string(), pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["kept", "lang_pred", "score", "shares"])
 
-    rows = df.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("kept"), F.col(text).alias("text"))
+    sent = [F.struct(*[c.alias(n) for n, c in keep.items()]).alias("kept")]
+    rows = df.select(sent if with_rows else [*sent, F.col(text).alias("text")])
     kept = rows.schema["kept"].dataType.simpleString()
     found = rows.mapInArrow(predict, f"kept {kept}, lang_pred string, score double, shares map<string,double>")
     return found.select("kept.*", "lang_pred", "score", "shares")

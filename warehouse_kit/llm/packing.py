@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from warehouse_kit.llm.batches import row_runs
 from warehouse_kit.llm.storage import stored
 from warehouse_kit.llm.tokens import word_encoder
 from warehouse_kit.operators.numbering import running_before
@@ -27,7 +26,7 @@ from warehouse_kit.operators.numbering import running_before
 #: Lengths are planned in steps of so many tokens.
 UNIT = 8
 #: Bytes of text that are tokenised together.
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -102,10 +101,8 @@ def token_pieces(df: DataFrame, key: str, text: str, tokenizer: str, room: int,
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-            cuts = np.searchsorted(size, np.arange(CHUNK, size[-1] + CHUNK, CHUNK) if len(size) else []) + 1
-            for lo, hi in pairwise([0, *np.unique(np.minimum(cuts, len(size))).tolist()]):
-                ids, lengths = encoder.encode(batch.column("text").slice(lo, hi - lo))
+            for lo, count in row_runs(batch.column("text"), CHUNK):
+                ids, lengths = encoder.encode(batch.column("text").slice(lo, count))
                 data, at, rows = ids.astype("<u4").tobytes(), 0, []
                 for i, n in enumerate((4 * lengths).tolist(), lo):
                     own = data[at : at + n] + end

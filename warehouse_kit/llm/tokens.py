@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ class WordEncoder:
     #: Words that are encoded in one call, parted at the tokens that end a word.
     TOGETHER = 64
     #: Words that are remembered from batch to batch; beyond, all are forgotten.
-    MOST = 400_000
+    MOST = 200_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -88,4 +89,6 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The process's encoder for a tokenizer file, with the words that it has seen."""
+    # A task has one core; further threads would each hold memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
