@@ -4,7 +4,7 @@ regular data and on the small set with NULLs, repeats and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same
-from warehouse_kit.plans import booking_tables, bookings, claim_reports, claims, employees, landing, projects, scripts
+from warehouse_kit.plans import audits, booking_tables, bookings, claim_reports, claims, employees, landing, late_loads, projects, scripts
 
 CASES = [
     (bookings.quote_booking_totals, bookings.QUOTE_BOOKING_TOTALS_SQL),
@@ -78,6 +78,11 @@ CASES = [
     (employees.move_table_between_databases, employees.EMPLOYEE_ROWS_SQL),
     (employees.parameterized_column_query, employees.PARAMETERIZED_COLUMN_QUERY_SQL),
     (projects.external_to_managed, projects.PROJECT_ROWS_SQL),
+    (audits.warehouse_reference_audit, audits.REFERENCE_AUDIT_SQL),
+    (audits.table_load_quality_report, audits.TABLE_LOAD_QUALITY_SQL),
+    (employees.manager_team_bookings, employees.MANAGER_TEAM_BOOKINGS_SQL),
+    (late_loads.daily_totals_late_refresh, late_loads.DAILY_TOTALS_SQL),
+    (late_loads.booking_null_day_repair, late_loads.NULL_DAY_REPAIR_SQL),
     (scripts.sql_script_job, scripts.DAILY_LOAD_SCRIPT_SQL),
 ]
 

@@ -67,3 +67,48 @@ def resolve_levels(
         F.when(F.col("_done"), F.col("_ptr")).alias(top_name),
     )
     return resolved
+
+
+def _loops(links: DataFrame) -> DataFrame:
+    """Members of loops (``_id``) with the least id of their loop (``_loop``), from ``_id`` and ``_next`` links."""
+    state = links.where("_next IS NOT NULL").withColumn("_loop", F.col("_id")).checkpoint()
+    count, steps, shrinking = state.count(), 1, True
+    # Chains that end drop out as their pointers pass the end. What no longer shrinks
+    # leads into loops, and after as many steps as rows all pointers are on them.
+    while count and (shrinking or steps < count):
+        a, b = state.alias("a"), state.alias("b")
+        state = a.join(b, F.col("a._next") == F.col("b._id")).select(
+            "a._id", "b._next", F.least("a._loop", "b._loop").alias("_loop")
+        ).checkpoint()
+        left = state.count()
+        count, steps, shrinking = left, 2 * steps, left < count
+    on_loop = state.select(F.col("_next").alias("_id")).distinct()
+    return state.join(on_loop, "_id").select("_id", "_loop")
+
+
+def team_totals(df: DataFrame, id_col: str, parent_col: str, value_cols: list[str]) -> DataFrame:
+    """Sum of every value over each node and all nodes below it.
+
+    Ids must be unique. A parent that is no node's id leads nowhere. The members of a loop are
+    all below each other and share one total. NULL values are ignored; a sum without
+    any value is NULL. Each round adds the totals of twice as many levels, so the
+    number of joins grows with the logarithm of the depth, and no list of members is built.
+    """
+    checkpoint_dir(df.sparkSession)
+    nodes = df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *value_cols)
+    ids = nodes.select(F.col("_id").alias("_next"))
+    links = nodes.join(ids, F.col("_parent") == F.col("_next"), "left").select("_id", "_next", *value_cols).checkpoint()
+    loops = _loops(links.select("_id", "_next"))
+    # A loop becomes one node, called by its least id.
+    above = loops.select(F.col("_id").alias("_next"), F.col("_loop").alias("_above"))
+    joined = links.join(loops, "_id", "left").join(above, "_next", "left").select(
+        "_id", F.coalesce("_loop", "_id").alias("_node"), F.coalesce("_above", "_next").alias("_up"), *value_cols
+    ).checkpoint()
+    outside = F.when(F.col("_up") != F.col("_node"), F.col("_up"))
+    state = joined.groupBy("_node").agg(F.max(outside).alias("_up"), *[F.sum(c).alias(c) for c in value_cols]).checkpoint()
+    while not state.where("_up IS NOT NULL").isEmpty():
+        below = state.where("_up IS NOT NULL").groupBy(F.col("_up").alias("_node")).agg(*[F.sum(c).alias(f"_add_{c}") for c in value_cols])
+        further = state.select(F.col("_node").alias("_up"), F.col("_up").alias("_further"))
+        sums = [F.coalesce(F.col(c) + F.col(f"_add_{c}"), F.col(c), F.col(f"_add_{c}")).cast(state.schema[c].dataType).alias(c) for c in value_cols]
+        state = state.join(below, "_node", "left").join(further, "_up", "left").select("_node", F.col("_further").alias("_up"), *sums).checkpoint()
+    return joined.select("_id", "_node").join(state, "_node").select(F.col("_id").alias(id_col), *value_cols)

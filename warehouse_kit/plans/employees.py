@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from warehouse_kit.catalog.ddl import add_columns, create_table, rename_table
 from warehouse_kit.catalog.rewrite import change_column, move_table, rename_column, replace_columns
 from warehouse_kit.functions.dates import parse_pivot_year_date
-from warehouse_kit.operators.hierarchy import resolve_levels
+from warehouse_kit.operators.hierarchy import resolve_levels, team_totals
 from warehouse_kit.operators.joins import broadcast_join, cross_join
 from warehouse_kit.operators.transforms import unpivot
 from warehouse_kit.operators.windows import nth_highest, rank_by_counting, top_n_per_group
 from warehouse_kit.plans.scripts import run_query
 from warehouse_kit.sinks.writes import create_table_as, insert_append, insert_overwrite, insert_values, save_table
 from warehouse_kit.sources.readers import source_table
-from warehouse_kit.workspace import new_workspace
+from warehouse_kit.workspace import checkpoint_dir, new_workspace
 
 EMP_COLUMNS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 
@@ -82,6 +82,34 @@ def employee_reporting_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.join(levels, "empno", "left").select("empno", "mgr", "level", "top_empno")
 
 
+def manager_team_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every employee booked alone, and together with everyone below them in the management chain."""
+    lines = source_table(spark, data_dir, "bookings").select("booking_id", F.col("sales_rep_empno").alias("empno"), "total_bookings")
+    own = lines.where("empno IS NOT NULL").dropDuplicates().groupBy("empno").agg(F.sum("total_bookings").cast("decimal(28,2)").alias("own_bookings"))
+    checkpoint_dir(spark)
+    staff = employees(spark, data_dir).select("empno", "ename", F.when(F.col("mgr") != 0, F.col("mgr")).alias("mgr")).join(own, "empno", "left").checkpoint()
+    sums = staff.select("empno", "mgr", F.lit(1).cast("bigint").alias("team_size"), F.col("own_bookings").alias("team_bookings"))
+    teams = team_totals(sums, "empno", "mgr", ["team_size", "team_bookings"])
+    return staff.join(teams, "empno").select("empno", "ename", "team_size", "own_bookings", F.col("team_bookings").cast("decimal(28,2)").alias("team_bookings"))
+
+
+MANAGER_TEAM_BOOKINGS_SQL = """
+WITH RECURSIVE team(boss, member) AS (
+  SELECT empno, empno FROM employees
+  UNION
+  SELECT e.mgr, t.member FROM team t JOIN employees e ON e.empno = t.boss
+  WHERE e.mgr <> 0 AND e.mgr IN (SELECT empno FROM employees)
+),
+own AS (
+  SELECT sales_rep_empno AS empno, sum(total_bookings) AS amount
+  FROM (SELECT DISTINCT booking_id, sales_rep_empno, total_bookings FROM bookings) GROUP BY 1
+)
+SELECT e.empno, e.ename, count(*), any_value(mine.amount), sum(own.amount)
+FROM employees e JOIN team t ON t.boss = e.empno LEFT JOIN own ON own.empno = t.member LEFT JOIN own mine ON mine.empno = e.empno
+GROUP BY 1, 2
+"""
+
+
 def unpivot_pay_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary and commission as (measure, amount) rows; NULL amounts kept."""
     return unpivot(employees(spark, data_dir), ["empno"], ["sal", "comm"], "measure", "amount")
