@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from warehouse_kit.llm import exactdedup, langid, linking, lines, mixing, neardup, packing, quotes, sharding, shingles, topk, warc
+from warehouse_kit.llm import exactdedup, jobs, langid, linking, lines, mixing, neardup, packing, quotes, sharding, shingles, topk, warc
 from warehouse_kit.llm.tokens import WordEncoder
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, kept string, _key string"
@@ -238,6 +238,13 @@ def test_archives_return_every_page_byte_for_byte(spark, tmp_path):
     assert found[5].response.refers_to == found[8].response.record_id
 
 
+def test_archived_pages_may_lack_an_id(spark, tmp_path):
+    pages = [(1, "u", "x" * 2000), (None, "u", "x" * 2000), (None, "u", "y" * 2000), (3, "u", None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {(1, 2000, "response", None), (None, 2000, "revisit", 1), (None, 2000, "response", None), (3, 0, "response", None)}
+
+
 def test_word_encoder_equals_the_tokenizer(tokenizer):
     rng, encoder = random.Random(6), WordEncoder(tokenizer)
     texts = ["", " ", "Don't. a.b, ,, İ, ΣΑΣ ΟΔΟΣ. 漢字。 x\x1cy <|endoftext|>"]
@@ -319,6 +326,19 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert rows["m5"][:4] == ("m5", 0, None, 0) and rows["m6"][:4] == ("m6", 0, None, 0) and rows[None][0] is None
 
 
+def test_messages_sent_again_under_their_id_end_in_no_loop(spark):
+    # Made-up mail: "a" quotes its own first version later on, and "b" and "c" answer each other.
+    mail = [
+        ("a", 1, "First words"), ("a", 4, "Second words\n> First words"),
+        ("b", 2, "Asking\n> First words"), ("c", 3, "Answering\n> Asking"), ("b", 5, "Asking again\n> Answering"),
+    ]
+    table = spark.createDataFrame(mail, "id string, at int, text string").withColumn("box", F.lit(1))
+    found = quotes.rebuild_conversations(table, "id", "box", "at", "id", "text").orderBy("position").collect()
+    assert [(r.thread_id, r.message_id, r.depth, r.text) for r in found] == [
+        ("a", "a", 0, "First words"), ("a", "b", 1, "Asking"), ("a", "c", 2, "Answering"), ("a", "a", 0, "Second words"), ("a", "b", 1, "Asking again")
+    ]
+
+
 def test_parts_of_messages_are_found_and_other_marked_lines_stay(spark):
     # Made-up mail: trimmed quotes, greetings that others used first, and code behind marks.
     mail = [

@@ -63,7 +63,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of them."""
     docs = table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = langid.learn_languages(docs.where(~held_out), "text", "lang")
     return langid.identify_languages(docs, "text", model, {"doc_id": F.col("doc_id"), "held_out": held_out})
 
@@ -100,7 +100,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     captures = storage.stored(
         warc.assemble_captures(warc.read_records(spark, folder).drop("payload")).select(
             "capture_id",
-            F.col("metadata.fields")["capture"].cast("bigint").alias("page_id"),
+            F.col("metadata.fields")["capture"].try_cast("bigint").alias("page_id"),
             "response.payload_bytes",
             "response.payload_digest",
             "response.record_type",

@@ -150,11 +150,23 @@ def _repeats(df: DataFrame, key: str, text: str, edits: int, shortest: int) -> D
     )
     long = distinct.where(F.col("weight") >= shortest)
     meetings = candidate_groups(shared_key_links(keys), long.select("id", "weight"))
-    located = meetings.join(long.select("id", F.col("first.key").alias("key"), F.col("first.line").alias("line")), "id")
-    compared = located.join(docs, "key").withColumn("text", F.get(F.split("text", "\n"), F.col("line"))).where(F.xxhash64(F.unhex(F.md5("text"))) == F.col("id"))
-    links = verified_links(compared.drop("key", "line"), lambda texts, blocks: near_lines(texts, blocks, edits))
+    # A text is split once, however many of its lines are compared and however often.
+    places = meetings.groupBy("id").agg(F.collect_list(F.struct("group", "low", "high", "block")).alias("places"))
+    wanted = (
+        places.join(long.select("id", F.col("first.key").alias("key"), F.col("first.line").alias("line")), "id")
+        .groupBy("key").agg(F.collect_list(F.struct("id", "line", "places")).alias("wanted"))
+    )
+    taken = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda own: F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["places"].alias("places"), F.get(own, w["line"]).alias("text"))),
+    )
+    found = docs.join(wanted, "key").select(F.inline(F.get(taken, F.lit(0)))).where(F.xxhash64(F.unhex(F.md5("text"))) == F.col("id"))
+    compared = found.select("id", "text", F.inline("places"))
+    links = verified_links(compared, lambda texts, blocks: near_lines(texts, blocks, edits))
 
-    grouped = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+    grouped = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left")
+    # Lines without near-equal ones are told apart by the whole digest.
+    grouped = grouped.withColumn("group", F.struct("component", F.when(F.col("component").isNull(), F.col("digest"))))
     firsts = grouped.groupBy("group").agg(F.min("first").alias("_first"))
     decided = grouped.select("digest", "group").join(firsts, "group").select("digest", "_first")
     own = F.struct(F.col("key").isNull().alias("last"), "key", "line")

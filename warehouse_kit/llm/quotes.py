@@ -121,13 +121,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
-    """First message and depth of every (message_id, reply_to).
+    """First message and depth of every (message_id, sent, reply_to).
+
+    Of rows that share an id, the one sent first tells what the message answers. That was
+    sent earlier still, so no message can come to answer itself.
 
     Each round lets a pointer jump as far as the message that it points to has come,
     which doubles its reach. Messages that have found their first one take no further
     part but to be looked up.
     """
-    parents = links.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("reply_to").alias("up"))
+    parents = links.where("message_id IS NOT NULL").groupBy("message_id").agg(
+        F.min(F.struct("sent", F.col("reply_to").isNull().alias("opens"), "reply_to"))["reply_to"].alias("up")
+    )
     known = stored(
         parents.select(
             "message_id", F.coalesce("up", "message_id").alias("up"), F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"), F.col("up").isNull().alias("found")
@@ -151,13 +156,13 @@ def rebuild_conversations(
     0, every message after what it answers), ``message_id``, ``reply_to``, ``depth``, ``role``
     and ``text``. A message whose quotes match nothing starts a conversation. NULL
     text is a message without words; messages with a NULL id can't be answered and
-    come back with NULL thread and depth 0. Rows that share an id share a place in the
-    reply tree. Other columns are not read; an empty table gives an empty result.
+    come back with NULL thread and depth 0. Rows that share an id share the place in
+    the reply tree of the one sent first. Other columns are not read; an empty table gives an empty result.
     """
     messages = df.select(
         *[F.col(old).alias(new) for old, new in ((message_id, "message_id"), (channel, "channel"), (sent, "sent"), (role, "role"), (text, "text"))]
     )
     linked = stored(link_quotes(messages))
-    threads = linked.join(thread_roots(linked.select("message_id", "reply_to")), F.col("message_id") == F.col("_id"), "left").drop("_id")
+    threads = linked.join(thread_roots(linked.select("message_id", "sent", "reply_to")), F.col("message_id") == F.col("_id"), "left").drop("_id")
     placed = running_before(threads.withColumn("_row", F.monotonically_increasing_id()), ["thread_id"], ["sent", "message_id", "_row"], None, "position")
     return placed.select("thread_id", F.col("position").cast("bigint"), "message_id", "reply_to", F.coalesce("depth", F.lit(0)).alias("depth"), "role", "text")

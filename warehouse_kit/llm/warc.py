@@ -47,14 +47,14 @@ def write_captures(df: DataFrame, key: str, url: str, html: str, folder: str, da
     Of pages with equal payloads of at least ``smallest`` bytes, the one with the largest
     key is written out and the others revisit it. NULL pages are empty; a NULL address
     is left out. ``date`` is the capture time for the headers. Pages that agree in key
-    and payload are one capture. Other columns are not read.
+    and payload are one capture. A page without a key revisits any equal one that has one. Other columns are not read.
     """
     pages = df.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     digest = F.sha1(F.col("html").cast("binary"))
     large = stored(pages.where(F.octet_length("html") >= smallest).select("key", digest.alias("digest")))
-    kept = large.groupBy("digest").agg(F.max("key").alias("_kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = large.join(kept, "digest").where("key < _kept").select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "_kept").distinct()
-    told = pages.withColumn("digest", digest).join(again, (F.col("key") == F.col("_key")) & (F.col("digest") == F.col("_digest")), "left")
+    kept = large.groupBy("digest").agg(F.max("key").alias("_kept"), F.count(F.lit(1)).alias("n")).where("n > 1 AND _kept IS NOT NULL")
+    again = large.join(kept, "digest").where("key IS NULL OR key < _kept").select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "_kept").distinct()
+    told = pages.withColumn("digest", digest).join(again, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest")), "left")
 
     identify = lambda kind, who: _identifier(F.lit(kind), who.cast("string"), F.col("digest")) 
     response, revisit = identify("response", F.col("key")), F.col("_kept").isNotNull()
