@@ -55,11 +55,11 @@ def read_csv_typed(
     return csv_fields(spark.read.text(path), "value", schema, {"sep": sep})
 
 
-def csv_fields(lines: DataFrame, line: str, schema: StructType, options: dict[str, str]) -> DataFrame:
-    """The typed fields of each CSV line. Spark's CSV source would skip blank lines."""
+def csv_fields(lines: DataFrame, line: str, schema: StructType, options: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The typed fields of each CSV line, after the columns to ``keep``. Spark's CSV source would skip blank lines."""
     ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select(F.from_csv(line, ddl, {"mode": "PERMISSIVE", **options}).alias("_fields"))
-    return parsed.select(*[F.col("_fields")[f.name].alias(f.name) for f in schema.fields])
+    parsed = lines.select(*keep, F.from_csv(line, ddl, {"mode": "PERMISSIVE", **options}).alias("_fields"))
+    return parsed.select(*keep, *[F.col("_fields")[f.name].alias(f.name) for f in schema.fields])
 
 
 def read_lines_of_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
