@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -104,6 +104,19 @@ def compact_partitions(
     return values
 
 
+def fingerprint_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates ``n``, ``h1`` and ``h2`` behind ``row_fingerprint``, for groups of rows as well."""
+    parts = []
+    for c in columns:
+        col = F.col(quote_name(c))
+        parts += [col, col.isNull()]
+    if not parts:
+        parts = [F.lit(0)]
+    zero = F.lit(0).cast("decimal(38,0)")
+    hashes = {"h1": F.xxhash64(*parts), "h2": F.hash(*parts)}
+    return [F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(h.cast("decimal(38,0)")), zero).alias(name) for name, h in hashes.items()]]
+
+
 def row_fingerprint(df: DataFrame) -> tuple:
     """Row count and two order-independent sums of row hashes.
 
@@ -113,19 +126,7 @@ def row_fingerprint(df: DataFrame) -> tuple:
     NULL, so NULLs in different places do not cancel out. One pass with
     map-side combining: no row is shuffled.
     """
-    parts = []
-    for c in df.columns:
-        col = F.col(quote_name(c))
-        parts += [col, col.isNull()]
-    if not parts:
-        parts = [F.lit(0)]
-    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
-    h2 = F.hash(*parts).cast("decimal(38,0)")
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("h1"),
-        F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("h2"),
-    ).first()
+    row = df.agg(*fingerprint_sums(df.columns)).first()
     return (row.n, row.h1, row.h2)
 
 
