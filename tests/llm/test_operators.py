@@ -192,6 +192,24 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in result.collect()} == want | {60: None}
 
 
+def test_a_line_has_few_segment_keys():
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdefgh ", k=n)) for n in range(20, 320)]
+    keys, probes, owners = lines.segment_keys(texts, 2)
+    assert len(keys) == len(probes) == len(owners) <= 7 * len(texts)
+    assert set(owners.tolist()) == set(range(len(texts)))
+
+
+def test_rows_are_sifted_without_a_shuffle(spark):
+    rows, ids = spark.range(5000), spark.range(0, 5000, 50)
+    some, rest = linking.sift(rows, F.col("id"), ids)
+    some, rest = [r.id for r in some.collect()], [r.id for r in rest.collect()]
+    assert sorted(some + rest) == list(range(5000))
+    assert set(range(0, 5000, 50)) <= set(some) and len(some) < 1000
+    some, rest = linking.sift(rows, F.col("id"), ids.where("id < 0"), F.col("id") < 3)
+    assert sorted(r.id for r in some.collect()) == [0, 1, 2] and rest.count() == 4997
+
+
 def test_languages_are_told_apart_and_mixtures_seen(spark):
     rng = random.Random(4)
     words = {"xx": ["kato", "miru", "sano", "teki", "hoshi"], "yy": ["brünn", "schalt", "gruft", "kelch", "zwirn"]}
