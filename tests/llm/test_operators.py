@@ -210,6 +210,12 @@ def test_rows_are_sifted_without_a_shuffle(spark):
     assert sorted(r.id for r in some.collect()) == [0, 1, 2] and rest.count() == 4997
 
 
+def test_texts_without_repeated_lines_stay_where_they_are(spark, capsys):
+    table = docs(spark, [f"line {i} of a text that nobody repeats {i * 7919}" for i in range(50)])
+    lines.drop_repeated_lines(table, "doc_id", "text").explain()
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_languages_are_told_apart_and_mixtures_seen(spark):
     rng = random.Random(4)
     words = {"xx": ["kato", "miru", "sano", "teki", "hoshi"], "yy": ["brünn", "schalt", "gruft", "kelch", "zwirn"]}
