@@ -240,6 +240,23 @@ def test_show_create_table_recreates_layout(spark, ws):
     assert spark.table(other.table("b_copy")).columns == ["id", "quote", "day"]
 
 
+def test_buckets_of_a_partition_are_written_together(spark, ws):
+    from warehouse_kit.sinks.writes import create_bucketed_table
+
+    rows = spark.range(4800).selectExpr("id", "CAST(id % 97 AS STRING) AS quote", "CAST(nullif(id % 12, 0) AS INT) AS day")
+    one_key = spark.range(4800).selectExpr("id", "'q' AS quote", "1 AS day")
+    writers = {}
+    for name, df in (("spread", rows), ("one_key", one_key)):
+        create_bucketed_table(df, ws.table(name), ["quote"], 16, partition_by=["day"])
+        stored = spark.table(ws.table(name))
+        assert stored.count() == 4800 and stored.exceptAll(df).isEmpty()
+        task = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1)
+        writers[name] = stored.select("day", task.alias("task")).distinct().count()
+    # Each of the 8 tasks fills whole days, but for those at the ends of its range.
+    assert writers["spread"] <= 12 + 8
+    assert writers["one_key"] > 4
+
+
 def test_row_fingerprint_sees_moved_nulls_lost_and_extra_rows(spark):
     from warehouse_kit.operators.layout import row_fingerprint
 

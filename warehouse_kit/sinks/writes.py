@@ -221,13 +221,20 @@ def create_bucketed_table(
     """Save ``df`` clustered into ``num_buckets`` buckets on ``keys``, optionally
     within partitions, so later joins and lookups on ``keys`` need no shuffle.
 
-    Rows are laid out by (partition, bucket) with the hash Spark buckets by,
-    so each bucket file is written by one task; a hot bucket is split over a
-    few tasks (several files of one bucket), as bucketing allows.
+    Rows are laid out by the hash Spark buckets by, so each bucket file is
+    written by one task; a hot bucket is split over a few tasks (several files
+    of one bucket), as bucketing allows. With partitions, each task writes a
+    range of them: a folder filled by one task is put in place whole, while
+    folders filled by many tasks are merged file by file at the end.
     """
     bucket_id = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(num_buckets)).alias("_bucket")
-    laid_out = spread_by_key(df.select("*", bucket_id), [*partition_by, "_bucket"]).drop("_bucket")
-    w = laid_out.write.format(fmt)
+    rows = df.select("*", bucket_id)
+    if partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = rows.repartitionByRange(tasks, *partition_by, "_bucket", F.xxhash64(*[df[c] for c in df.columns]))
+    else:
+        laid_out = spread_by_key(rows, ["_bucket"])
+    w = laid_out.drop("_bucket").write.format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.bucketBy(num_buckets, *keys)
