@@ -70,6 +70,46 @@ def test_quote_keys_last_and_lines_carry_them(spark):
     assert stored == sorted((i, q, seen[q]) for rows in loads for i, q in rows)
 
 
+@pytest.fixture
+def quote_tables(spark):
+    ws = new_workspace(spark, "quote_keys_test")
+    keys, lines = ws.table("keys"), ws.table("lines")
+    create_partitioned_table(spark, keys, "quote_num STRING, quote_key BIGINT, first_load INT", ["first_load"])
+    create_partitioned_table(spark, lines, "booking_id BIGINT, quote_num STRING, quote_key BIGINT, load INT", ["load"])
+    return keys, lines
+
+
+def test_lines_without_quote_and_a_load_without_lines(spark, quote_tables):
+    keys, lines = quote_tables
+    rows = [(1, None), (1, None), (2, "a/b=c"), (2, "a/b=c"), (3, "")]
+    load = spark.createDataFrame(rows, "booking_id bigint, quote_num string")
+    late_loads.assign_quote_keys(spark, load, 1, keys, lines)
+    key_of = {r.quote_num: r.quote_key for r in spark.table(keys).collect()}
+    assert set(key_of) == {None, "a/b=c", ""}
+    # A line without a quote has no key to be found by.
+    want = sorted(((i, q, None if q is None else key_of[q], 1) for i, q in rows), key=str)
+    # Neither a further load without lines nor the first one sent again without them changes anything.
+    for number in (1, 2, 1):
+        assert sorted((tuple(r) for r in spark.table(lines).collect()), key=str) == want
+        assert spark.sql(f"SHOW PARTITIONS {lines}").count() == 1
+        late_loads.assign_quote_keys(spark, load.limit(0), number, keys, lines)
+
+
+def test_a_load_is_read_for_its_quotes_its_hot_quotes_and_its_lines_only(spark, quote_tables):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    load = spark.range(400).selectExpr("id AS booking_id", "CAST(id % 90 AS STRING) AS quote_num").mapInPandas(seen, "booking_id bigint, quote_num string")
+    late_loads.assign_quote_keys(spark, load, 1, *quote_tables)
+    assert spark.table(quote_tables[1]).count() == 400
+    # The last step reads the lines with a quote and those without one.
+    assert read.value == 4 * 400
+
+
 def test_distinct_values_by_period_are_close(spark, sf001):
     found = {(r.level, r.period): r for r in late_loads.distinct_bookings_by_period(spark, sf001).collect()}
     days = late_loads.bookings(spark, sf001).withColumn("month", F.floor(F.col("load_day") / 100).cast("int"))

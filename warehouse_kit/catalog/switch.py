quote_key_assignment: write each load into its partition without counting it first

Symptom: Every load ran its join of booking lines and quote keys two or three times.
Evidence: On 129,999 booking lines the query read 1,588,089 rows and shuffled 38 MB. The layout of partitioned writes counts rows per partition first, which ran the whole join, although all lines of a load go to one partition.
Fix: replace_partitions takes partition values that all rows share. Rows then go straight into that partition's folder, without a count, a second shuffle or a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 640 s, shuffle 3.85 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.54 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 220 -> 239 MB; at 6 GB of input CPU 2659 -> 1976 s, shuffle 23.32 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 21.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 671 -> 193 MB; with hot keys, at 1 GB of input CPU 1012 -> 663 s, shuffle 3.53 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.51 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 222 -> 239 MB.

@@ -83,11 +83,16 @@ def _drop_empty(spark: SparkSession, table: str, specs: list[dict[str, object]])
     spark.catalog.refreshTable(table)
 
 
-def replace_partitions(df: DataFrame, table: str, remove: Iterable[Mapping[str, object]] = ()) -> int:
+def replace_partitions(
+    df: DataFrame, table: str, remove: Iterable[Mapping[str, object]] = (), into: Mapping[str, int | str] | None = None
+) -> int:
     """Put the rows of ``df`` in place of all partitions that they belong to, and drop those of ``remove``.
 
     ``df`` may read the table. All other partitions keep their files. ``remove`` holds column-to-value
     maps; a partition that ``df`` has rows of is not removed. Returns the number of rows written.
+    ``into`` gives the values of the table's leading partition columns when all rows share them and ``df``
+    lacks these columns. Only the remaining ones decide how rows are laid out: when none remain, every
+    task writes its rows where they are, without a count or a shuffle before.
     Bucketed tables are refused. One change of a table runs at a time.
     """
     from warehouse_kit.sinks.writes import spread_by_key
@@ -105,8 +110,12 @@ def replace_partitions(df: DataFrame, table: str, remove: Iterable[Mapping[str,
     token = uuid.uuid4().hex
     root = f"{info.location.rstrip('/')}/{VERSIONS}/{token}"
     empty = f"{root}/{EMPTY}"
-    rows = df.select(*[F.col(quote_ident(f.name)).cast(f.dataType) for f in schema.fields])
-    spread_by_key(rows, by.names).write.format(info.provider).partitionBy(*by.names).save(f"{root}/rows")
+    shared = into or {}
+    varying = by.names[len(shared):]
+    rows = df.select(*[F.col(quote_ident(f.name)).cast(f.dataType) for f in schema.fields if f.name not in shared])
+    part = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    folder = "/".join([f"{root}/rows", *[part(c, str(shared[c])) for c in by.names[: len(shared)]]])
+    spread_by_key(rows, varying).write.format(info.provider).partitionBy(*varying).save(folder)
 
     # A second table over the new folders: its partitions are what the first one's will be.
     coming = f"{table}__coming_{token}"
@@ -114,6 +123,9 @@ def replace_partitions(df: DataFrame, table: str, remove: Iterable[Mapping[str,
     try:
         spark.sql(f"ALTER TABLE {quote_table(coming)} RECOVER PARTITIONS")
         written = spark.table(coming).count()
+        if not written:
+            # A folder given by ``into`` is there without rows as well, but only rows replace a partition.
+            drop_partitions(spark, coming, _specs(by, partition_values(spark, coming)))
         new, old = (partition_values(spark, t) for t in (coming, table))
         gone = {tuple(DEFAULT_PARTITION if spec[c] is None else str(spec[c]) for c in by.names) for spec in remove} & old - new
         if new - old or gone:

@@ -149,10 +149,10 @@ def assign_quote_keys(spark: SparkSession, load: DataFrame, number: int, key_tab
         highest = known.agg(F.coalesce(F.max("quote_key"), F.lit(0)).alias("top")).first().top
         fresh = load.select("quote_num").distinct().join(earlier, "quote_num", "left_anti")
         keyed = with_sequence(fresh, ["quote_num"], "place")
-        keys = keyed.select("quote_num", (F.col("place") + highest).alias("quote_key"), F.lit(number).alias("first_load"))
-        replace_partitions(keys, key_table)
+        keys = keyed.select("quote_num", (F.col("place") + highest).alias("quote_key"))
+        replace_partitions(keys, key_table, into={"first_load": number})
     lines = skew_join(load, spark.table(key_table).select("quote_num", "quote_key"), "quote_num")
-    replace_partitions(lines.withColumn("load", F.lit(number)), line_table)
+    replace_partitions(lines, line_table, into={"load": number})
 
 
 def quote_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
