@@ -225,6 +225,36 @@ def test_copy_replaces_destination(spark, ws):
     assert sorted((r.id, r.day or 0) for r in copy.collect()) == [(1, 1), (1, 1), (2, 0)]
 
 
+def test_copy_reads_its_source_for_the_layout_and_for_the_copy_only(spark, ws):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    src = spark.range(300).selectExpr("id", "CAST(id % 100 AS INT) AS day").mapInPandas(seen, "id bigint, day int")
+    assert copy_dataset(src, ws.folder("watched"), ["day"]).count() == 300
+    assert read.value == 2 * 300
+
+
+def test_copy_of_no_rows_and_of_one_hot_day(spark, ws):
+    rows = spark.range(0, 900, 1, 4).selectExpr("id % 50 AS id", "IF(id % 9 = 0, 5, NULL) AS day")
+    for name, src in (("none", rows.where("id < 0")), ("no_frame", spark.createDataFrame([], rows.schema)), ("hot", rows)):
+        for by in (["day"], []):
+            copy = copy_dataset(src, ws.folder(f"{name}_{len(by)}"), by)
+            assert copy.schema == src.schema and copy.exceptAll(src).isEmpty() and src.exceptAll(copy).isEmpty()
+
+
+def test_copy_that_lacks_a_row_is_refused(spark, ws, monkeypatch):
+    from warehouse_kit.sinks import writes
+
+    spread = writes.spread_by_key
+    monkeypatch.setattr(writes, "spread_by_key", lambda df, *args, **more: spread(df, *args, **more).where("id <> 3"))
+    with pytest.raises(RuntimeError, match="differs from its source"):
+        copy_dataset(spark.range(9).selectExpr("id", "id % 2 AS day"), ws.folder("lossy"), ["day"])
+
+
 def test_show_create_table_recreates_layout(spark, ws):
     t = ws.table("b")
     spark.createDataFrame([(1, "q", 5)], "id BIGINT, quote STRING, day INT").write.partitionBy("day").bucketBy(4, "quote").saveAsTable(t)

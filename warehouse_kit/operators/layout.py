@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -133,20 +133,21 @@ def row_fingerprint(df: DataFrame) -> tuple:
 def copy_dataset(df: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Copy rows to ``dst`` (replacing it) with the same partitioning, then prove equality.
 
-    The copy is read back with the source's column types and its row fingerprint (count and two hash sums,
-    ``row_fingerprint``) is compared with the source's; a difference raises
-    before the copy is reported. Each side is read once and no row is
-    shuffled for the check.
+    The source's row fingerprint (count and two hash sums, ``row_fingerprint``) is taken while its
+    rows are read for the copy. The copy is then read back with the source's column types, and a
+    different fingerprint raises before the copy is reported. No row is shuffled for the check.
     """
     from warehouse_kit.sinks.writes import spread_by_key
 
     spark = df.sparkSession
-    w = spread_by_key(df, partition_by).write.mode("overwrite").format(fmt) if partition_by else df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(dst)
+    source = Observation()
+    rows = df.observe(source, *fingerprint_sums(df.columns))
+    spread_by_key(rows, partition_by, counted=df).write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(dst)
     copy = spark.read.schema(df.schema).format(fmt).load(dst).select(*df.columns)
-    if row_fingerprint(copy) != row_fingerprint(df):
+    copied = row_fingerprint(copy)
+    told = tuple(source.get[k] for k in ("n", "h1", "h2")) if copied[0] else None
+    # Nothing is observed where no rows are, and a task that had to run again counts twice: the source itself decides then.
+    if copied != told and copied != row_fingerprint(df):
         raise RuntimeError(f"copy at {dst} differs from its source")
     return copy
 

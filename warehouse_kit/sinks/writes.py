@@ -21,19 +21,20 @@ from warehouse_kit.sources.readers import read_csv_typed
 from warehouse_kit.workspace import quote_ident, quote_table
 
 
-def spread_by_key(df: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+def spread_by_key(df: DataFrame, by: Sequence[str], tasks: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``by`` into ``tasks`` tasks, splitting hot values.
 
     One pass over the key columns counts rows per value. Fewer than ``tasks``
     values can exceed the fair share ``total / tasks``; only those (bounded,
     so they are broadcast) get a salt in ``0..ceil(rows / share) - 1`` from a
     hash of the row. ``tasks`` defaults to the session's shuffle partitions.
+    ``counted`` holds the same rows when counting ``df`` itself would repeat work done on them.
     """
     if not by:
         return df
     spark = df.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (df if counted is None else counted).groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
     summary = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("top")).first()
     total, top = summary["total"] or 0, summary["top"] or 0
     share = fair_share(total, n)
