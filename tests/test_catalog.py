@@ -270,6 +270,16 @@ def test_show_create_table_recreates_layout(spark, ws):
     assert spark.table(other.table("b_copy")).columns == ["id", "quote", "day"]
 
 
+def test_show_create_table_result_needs_no_python_worker(spark, ws):
+    from warehouse_kit.plans.booking_tables import show_create_table_job
+
+    lines = spark.createDataFrame([("007", 20250101), ("007", 20250101), ("-999", None)], "quote_num STRING, load_day INT")
+    lines.write.parquet(ws.folder("feeds") + "/bookings.parquet")
+    told = show_create_table_job(spark, ws.folder("feeds"))
+    assert told.columns == ["createtab_stmt"] and "INTO 256 BUCKETS" in told.first()[0] and told.count() == 1
+    assert "ExistingRDD" not in told._jdf.queryExecution().executedPlan().toString()
+
+
 def test_buckets_of_a_partition_are_written_together(spark, ws):
     from warehouse_kit.sinks.writes import create_bucketed_table
 

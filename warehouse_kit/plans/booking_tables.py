@@ -207,7 +207,8 @@ def show_create_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ws.table("bookings_ddl_source")
     create_bucketed_table(bookings(spark, data_dir), table, ["quote_num"], 256, partition_by=[PARTITION])
     stmt = table_ddl(spark, table, as_name="bookings_ddl_source")
-    return spark.createDataFrame([(stmt,)], "createtab_stmt STRING")
+    # A frame of Python rows would start a Python worker in every task to hold this one text.
+    return spark.sql("SELECT :stmt AS createtab_stmt", args={"stmt": stmt})
 
 
 def partitioned_table_declare(spark: SparkSession, data_dir: str) -> DataFrame:
